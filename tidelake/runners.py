@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidelake.functions import dates as D
 from tidelake.operators import pages
+from tidelake.operators import slices as S
+from tidelake.sources import lake_listing as L
 from tidelake.sources import tables
 
 
@@ -37,3 +40,50 @@ def scan_first_page(spark: SparkSession, folder: str) -> DataFrame:
 
 def cursor_chain_walk(spark: SparkSession, folder: str) -> DataFrame:
     return pages.cursor_chain_walk(tables.page_log(spark, folder))
+
+
+def market_date(spark: SparkSession, folder: str) -> DataFrame:
+    return D.market_date(tables.load_runs(spark, folder))
+
+
+def resolve_target_date(spark: SparkSession, folder: str) -> DataFrame:
+    return D.resolve_target_date(tables.load_runs(spark, folder))
+
+
+def expand_months(spark: SparkSession, folder: str) -> DataFrame:
+    return D.expand_months(tables.load_runs(spark, folder))
+
+
+def expand_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    return D.expand_lookback(tables.load_runs(spark, folder))
+
+
+def assign_slice_keys(spark: SparkSession, folder: str) -> DataFrame:
+    fetched = tables.page_log(spark, folder).select("dataset", "slice_date").distinct()
+    return D.assign_slice_keys(fetched)
+
+
+def inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return L.lake_inventory(tables.lake_files(spark, folder), tables.feed_catalog(spark, folder))
+
+
+def lake_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory(spark, folder)
+
+
+def lake_stray_files(spark: SparkSession, folder: str) -> DataFrame:
+    return L.lake_stray_files(tables.lake_files(spark, folder), tables.feed_catalog(spark, folder))
+
+
+def layout_migration_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return L.layout_migration_plan(tables.lake_files(spark, folder), tables.feed_catalog(spark, folder))
+
+
+def expected_slices(spark: SparkSession, folder: str) -> DataFrame:
+    exp = S.expected_slices(tables.load_runs(spark, folder), tables.feed_catalog(spark, folder))
+    return exp.select("run_id", "dataset", "slice_date", "params", "dataset_order")
+
+
+def missing_slices(spark: SparkSession, folder: str) -> DataFrame:
+    exp = S.expected_slices(tables.load_runs(spark, folder), tables.feed_catalog(spark, folder))
+    return S.missing_slices(exp, inventory(spark, folder)).select("run_id", "dataset", "slice_date")
