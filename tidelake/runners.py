@@ -10,9 +10,13 @@ their report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidelake import workspace
 from tidelake.functions import dates as D
+from tidelake.operators import fetch_stats as FS
 from tidelake.operators import pages
+from tidelake.operators import records as R
 from tidelake.operators import slices as S
 from tidelake.sources import lake_listing as L
 from tidelake.sources import tables
@@ -87,3 +91,95 @@ def expected_slices(spark: SparkSession, folder: str) -> DataFrame:
 def missing_slices(spark: SparkSession, folder: str) -> DataFrame:
     exp = S.expected_slices(tables.load_runs(spark, folder), tables.feed_catalog(spark, folder))
     return S.missing_slices(exp, inventory(spark, folder)).select("run_id", "dataset", "slice_date")
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.complete_records(tables.page_log(spark, folder))
+
+
+def _stored_records(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Records of complete fetches, written once to a run folder and read back,
+    for jobs that pass over them more than once."""
+    run = workspace.new_run_folder(spark, job)
+    return workspace.materialize(_records(spark, folder), run, "records")
+
+
+def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return R.coerce_numeric(_records(spark, folder))
+
+
+def infer_record_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return R.infer_record_schema(_records(spark, folder))
+
+
+def normalize_strings(spark: SparkSession, folder: str) -> DataFrame:
+    records = _stored_records(spark, folder, "normalize_strings")
+    rows = R.schema_rows(R.infer_record_schema(records))
+    return R.normalize_strings(records, rows)
+
+
+def normalize_records(spark: SparkSession, folder: str) -> DataFrame:
+    records = _stored_records(spark, folder, "normalize_records")
+    rows = R.schema_rows(R.infer_record_schema(records))
+    return R.normalize_records(records, rows)
+
+
+def normalize_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return R.normalize_quotes(_records(spark, folder))
+
+
+def field_kind_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return R.field_kind_profile(_records(spark, folder))
+
+
+def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    return R.duplicate_records(_records(spark, folder))
+
+
+def off_date_records(spark: SparkSession, folder: str) -> DataFrame:
+    return R.off_date_records(_records(spark, folder))
+
+
+def slice_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    log = tables.page_log(spark, folder)
+    facts = pages.attempt_facts(log, distinct=False)
+    page_rows = pages.page_results(facts)
+    good = pages.good_fetches(pages.fetch_status_of_pages(page_rows))
+    records = pages.records_of(log, pages.winning_pages(page_rows, good))
+    return R.slice_revisions(records, good)
+
+
+def _light_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.attempt_facts(tables.page_log(spark, folder), distinct=True)
+
+
+def fetch_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.fetch_error_summary(_light_attempts(spark, folder))
+
+
+def fetch_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    log = tables.page_log(spark, folder).select("attempt_id", "endpoint", "status", "elapsed_ms")
+    return FS.fetch_latency_quantiles(log.dropDuplicates(["attempt_id"]))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    log = tables.page_log(spark, folder).select("attempt_id", "dataset", "requested_at", "logged_at")
+    return FS.late_arrivals(log.dropDuplicates(["attempt_id"]))
+
+
+def run_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    log = tables.page_log(spark, folder).select(
+        "attempt_id", "run_id", "dataset", "slice_date", "requested_at",
+        F.coalesce(F.octet_length("body"), F.lit(0)).alias("body_bytes"),
+    )
+    return FS.run_timeline(tables.load_runs(spark, folder), log.dropDuplicates(["attempt_id"]))
+
+
+def empty_fetch_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.empty_fetch_profile(pages.slice_status(tables.page_log(spark, folder)))
+
+
+def stale_snapshot_slices(spark: SparkSession, folder: str) -> DataFrame:
+    page_rows = pages.page_results(pages.attempt_facts(tables.page_log(spark, folder), distinct=False))
+    good = pages.good_fetches(pages.fetch_status_of_pages(page_rows))
+    return FS.stale_snapshot_slices(page_rows, good)
