@@ -18,6 +18,7 @@ from tidelake.operators import fetch_stats as FS
 from tidelake.operators import pages
 from tidelake.operators import records as R
 from tidelake.operators import slices as S
+from tidelake.plans import replay as RP
 from tidelake.sources import lake_listing as L
 from tidelake.sources import tables
 
@@ -183,3 +184,36 @@ def stale_snapshot_slices(spark: SparkSession, folder: str) -> DataFrame:
     page_rows = pages.page_results(pages.attempt_facts(tables.page_log(spark, folder), distinct=False))
     good = pages.good_fetches(pages.fetch_status_of_pages(page_rows))
     return FS.stale_snapshot_slices(page_rows, good)
+
+
+def _replay(spark: SparkSession, folder: str, jobs, name: str) -> DataFrame:
+    report, _ = RP.replay_runs(
+        spark, tables.load_runs(spark, folder), tables.page_log(spark, folder),
+        tables.feed_catalog(spark, folder), tables.lake_files(spark, folder), jobs=jobs, job_name=name,
+    )
+    return report
+
+
+def daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    report = _replay(spark, folder, ["daily"], "daily_load")
+    return report.select("run_id", "dataset", "slice_date", "outcome", "n_rows", "was_present")
+
+
+def backfill_months(spark: SparkSession, folder: str) -> DataFrame:
+    report = _replay(spark, folder, ["backfill"], "backfill_months")
+    return report.select("run_id", "dataset", "slice_date", "outcome", "n_rows")
+
+
+def repair_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    report = _replay(spark, folder, ["repair"], "repair_gaps")
+    return report.select("run_id", "dataset", "slice_date", "outcome", "n_rows")
+
+
+def run_report(spark: SparkSession, folder: str) -> DataFrame:
+    report = _replay(spark, folder, list(RP.JOBS), "run_report")
+    return report.select("run_id", "job", "dataset", "slice_date", "outcome", "n_rows", "dataset_order")
+
+
+def run_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    report = _replay(spark, folder, list(RP.JOBS), "run_outcome_counts")
+    return RP.outcome_counts(tables.load_runs(spark, folder), report)

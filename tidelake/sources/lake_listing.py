@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_LEGACY = r"/raw/([^/]+)/([0-9]{4})/([0-9]{2})/([^/]+)_([0-9]{8})\.parquet$"
-_PARTITIONED = r"/raw/dataset=([^/]+)/slice_date=([^/]+)/([^/]+)$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -30,53 +28,61 @@ def _real_compact_date(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
+def _seg(segs: Column, i: int) -> Column:
+    return F.try_element_at(segs, F.lit(i))
+
+
 def classify_paths(listing: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every listed path with its layout, slice, whether it counts, and why not.
 
     ``reason`` is null for a counted path, else the first that applies of:
     marker, side_file, temporary, not_parquet, outside_raw, unknown_dataset,
-    bad_date, empty, bad_layout.
+    bad_date, empty, bad_layout. Paths are split into segments once; the
+    checks are plain comparisons on the last few segments.
     """
-    path = F.col("path")
-    name = F.regexp_extract(path, r"([^/]*)$", 1)
-    temporary = F.array_contains(F.split(path, "/"), "_temporary")
-    in_raw = path.contains("/raw/")
-
-    is_legacy = path.rlike(_LEGACY)
-    l_ds = F.regexp_extract(path, _LEGACY, 1)
-    l_yyyy = F.regexp_extract(path, _LEGACY, 2)
-    l_mm = F.regexp_extract(path, _LEGACY, 3)
-    l_ds2 = F.regexp_extract(path, _LEGACY, 4)
-    l_date = _real_compact_date(F.regexp_extract(path, _LEGACY, 5))
+    segs = F.split(F.col("path"), "/")
+    base = listing.select("path", "length", segs.alias("_s"))
+    s = F.col("_s")
+    name = _seg(s, -1)
+
+    legacy_name = r"^(.+)_([0-9]{8})\.parquet$"
+    l_ds, l_yyyy, l_mm = _seg(s, -4), _seg(s, -3), _seg(s, -2)
+    l_date = _real_compact_date(F.regexp_extract(name, legacy_name, 2))
     legacy_ok = (
-        is_legacy & (l_ds == l_ds2) & l_date.isNotNull()
+        (_seg(s, -5) == "raw") & name.rlike(legacy_name)
+        & (F.regexp_extract(name, legacy_name, 1) == l_ds) & l_date.isNotNull()
         & (l_yyyy == F.date_format(l_date, "yyyy")) & (l_mm == F.date_format(l_date, "MM"))
     )
 
-    is_part = path.rlike(_PARTITIONED)
-    p_ds = F.regexp_extract(path, _PARTITIONED, 1)
-    p_date = _real_iso_date(F.regexp_extract(path, _PARTITIONED, 2))
-    p_file = F.regexp_extract(path, _PARTITIONED, 3)
-    part_ok = is_part & p_file.endswith(".parquet") & ~p_file.startswith(".") & ~p_file.startswith("_") & p_date.isNotNull()
+    p_ds_seg, p_date_seg = _seg(s, -3), _seg(s, -2)
+    p_ds = F.substring(p_ds_seg, 9, 1_000_000)
+    p_date = _real_iso_date(F.substring(p_date_seg, 12, 1_000_000))
+    part_ok = (
+        (_seg(s, -4) == "raw") & p_ds_seg.startswith("dataset=") & (F.length(p_ds) > 0)
+        & p_date_seg.startswith("slice_date=") & p_date.isNotNull()
+        & name.endswith(".parquet") & ~name.startswith(".") & ~name.startswith("_")
+    )
 
-    # Loose reading of dataset and date text, for telling why a path does not count.
-    partitioned_like = path.contains("/raw/dataset=")
-    loose_ds = F.when(partitioned_like, F.regexp_extract(path, r"/raw/dataset=([^/]*)", 1)).otherwise(
-        F.regexp_extract(path, r"/raw/([^/]*)", 1)
+    # Loose reading of dataset and date, for telling why a path does not count.
+    after_raw = F.try_element_at(s, F.array_position(s, "raw").cast("int") + 1)
+    partitioned_like = F.coalesce(after_raw.startswith("dataset="), F.lit(False))
+    loose_ds = F.when(partitioned_like, F.substring(after_raw, 9, 1_000_000)).otherwise(after_raw)
+    date_seg = F.try_element_at(F.filter(s, lambda x: x.startswith("slice_date=")), F.lit(1))
+    loose_date = F.when(partitioned_like, _real_iso_date(F.substring(date_seg, 12, 1_000_000))).otherwise(
+        _real_compact_date(F.regexp_extract(name, r"_([^_]*)\.parquet$", 1))
     )
-    loose_date = F.when(
-        partitioned_like, _real_iso_date(F.regexp_extract(path, r"/slice_date=([^/]*)", 1))
-    ).otherwise(_real_compact_date(F.regexp_extract(name, r"_([^_]*)\.parquet$", 1)))
 
     names = catalog.select(F.col("dataset").alias("_known_dataset")).distinct()
-    base = listing.select(
+    parsed = base.select(
         "path", "length",
-        name.alias("_name"), temporary.alias("_temporary"), in_raw.alias("_in_raw"),
+        name.alias("_name"),
+        F.array_contains(s, "_temporary").alias("_temporary"),
+        F.col("path").contains("/raw/").alias("_in_raw"),
         F.when(legacy_ok, "legacy").when(part_ok, "partitioned").alias("layout"),
         F.when(legacy_ok, l_ds).when(part_ok, p_ds).otherwise(loose_ds).alias("dataset"),
         F.when(legacy_ok, l_date).when(part_ok, p_date).otherwise(loose_date).alias("slice_date"),
     )
-    joined = base.join(names, base["dataset"] == names["_known_dataset"], "left")
+    joined = parsed.join(names, parsed["dataset"] == names["_known_dataset"], "left")
     known = F.col("_known_dataset").isNotNull()
     n = F.col("_name")
     reason = (
