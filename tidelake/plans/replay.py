@@ -79,7 +79,7 @@ def write_fetches(spark: SparkSession, log: FetchLog, fetches: DataFrame, lake_r
     chosen = all_records.join(fetches.select(*FETCH), FETCH, "left_semi")
     chosen_path = f"{log.work}/chosen"
     chosen.write.partitionBy("dataset").parquet(chosen_path)
-    stored = spark.read.parquet(chosen_path)
+    stored = spark.read.schema(chosen.schema).parquet(chosen_path)
     for dataset in catalog_names:
         fields = [(f, t) for ds, f, t in rows if ds == dataset]
         if not fields:

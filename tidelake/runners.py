@@ -9,17 +9,22 @@ their report.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake import workspace
 from tidelake.functions import dates as D
 from tidelake.operators import fetch_stats as FS
+from tidelake.operators import lake_audit as A
 from tidelake.operators import pages
 from tidelake.operators import records as R
 from tidelake.operators import slices as S
+from tidelake.plans import merges as M
 from tidelake.plans import replay as RP
 from tidelake.sources import lake_listing as L
+from tidelake.sources import page_log as PL
 from tidelake.sources import tables
 
 
@@ -217,3 +222,58 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
 def run_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     report = _replay(spark, folder, list(RP.JOBS), "run_outcome_counts")
     return RP.outcome_counts(tables.load_runs(spark, folder), report)
+
+
+def upsert_latest_slices(spark: SparkSession, folder: str) -> DataFrame:
+    report, _ = M.upsert_latest_slices(
+        spark, tables.page_log(spark, folder), tables.feed_catalog(spark, folder), tables.lake_files(spark, folder))
+    return report
+
+
+def insert_missing_slices(spark: SparkSession, folder: str) -> DataFrame:
+    report, _ = M.insert_missing_slices(
+        spark, tables.page_log(spark, folder), tables.feed_catalog(spark, folder), tables.lake_files(spark, folder))
+    return report
+
+
+def monthly_calendar_slices(spark: SparkSession, folder: str) -> DataFrame:
+    report, _ = M.monthly_calendar_slices(
+        spark, tables.page_log(spark, folder), tables.feed_catalog(spark, folder), tables.lake_files(spark, folder))
+    return report
+
+
+# The span the lake is expected to cover, and the day its freshness is judged at.
+COVERED_START = datetime.date(2015, 1, 1)
+COVERED_END = datetime.date(2024, 12, 31)
+
+
+def lake_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = tables.feed_catalog(spark, folder)
+    expected = A.expected_span(spark, catalog, COVERED_START, COVERED_END)
+    log = tables.page_log(spark, folder)
+    good = pages.good_fetches(pages.slice_status(log))
+    return A.lake_gap_audit(expected, inventory(spark, folder), good)
+
+
+def dataset_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return A.dataset_freshness(tables.feed_catalog(spark, folder), inventory(spark, folder), COVERED_END)
+
+
+def trading_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return A.trading_calendar(A.calendar_records(tables.page_log(spark, folder)))
+
+
+def trading_day_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    calendar = A.trading_calendar(A.calendar_records(tables.page_log(spark, folder)))
+    return A.trading_day_gaps(calendar, tables.feed_catalog(spark, folder), inventory(spark, folder))
+
+
+def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return A.backfill_plan(tables.load_runs(spark, folder), tables.feed_catalog(spark, folder), inventory(spark, folder))
+
+
+def load_page_log(spark: SparkSession, folder: str) -> DataFrame:
+    clean, quarantined = PL.load_page_log(tables.page_log(spark, folder), tables.load_runs(spark, folder))
+    work = workspace.new_run_folder(spark, "load_page_log")
+    quarantined.write.parquet(f"{work}/quarantine")
+    return workspace.materialize(clean, work, "page_log")

@@ -44,4 +44,4 @@ def materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
     """
     path = f"{folder}/{name}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
