@@ -26,6 +26,7 @@ from tidelake.plans import replay as RP
 from tidelake.sources import lake_listing as L
 from tidelake.sources import page_log as PL
 from tidelake.sources import tables
+from tidelake.streaming import log_stream as ST
 
 
 def unpack_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,3 +278,21 @@ def load_page_log(spark: SparkSession, folder: str) -> DataFrame:
     work = workspace.new_run_folder(spark, "load_page_log")
     quarantined.write.parquet(f"{work}/quarantine")
     return workspace.materialize(clean, work, "page_log")
+
+
+def stream_dedup_page_log(spark: SparkSession, folder: str) -> DataFrame:
+    work = workspace.new_run_folder(spark, "stream_dedup_page_log")
+    ST.stream_dedup_page_log(ST.read_table_stream(spark, folder), f"{work}/clean", f"{work}/checkpoint")
+    return spark.read.schema(tables.PAGE_LOG_SCHEMA).parquet(f"{work}/clean")
+
+
+def rate_limit_windows(spark: SparkSession, folder: str) -> DataFrame:
+    work = workspace.new_run_folder(spark, "rate_limit_windows")
+    return ST.rate_limit_windows(ST.read_table_stream(spark, folder), f"{work}/windows", f"{work}/checkpoint")
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    work = workspace.new_run_folder(spark, "incremental_load")
+    daily = tables.load_runs(spark, folder).filter(F.col("job") == "daily")
+    return ST.incremental_load(ST.read_table_stream(spark, folder), daily, f"{work}/lake", f"{work}/state",
+                               f"{work}/checkpoint")
