@@ -21,6 +21,7 @@ from tidelake.operators import lake_audit as A
 from tidelake.operators import pages
 from tidelake.operators import records as R
 from tidelake.operators import slices as S
+from tidelake.plans import lake_tables as LT
 from tidelake.plans import merges as M
 from tidelake.plans import replay as RP
 from tidelake.sources import lake_listing as L
@@ -296,3 +297,19 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     daily = tables.load_runs(spark, folder).filter(F.col("job") == "daily")
     return ST.incremental_load(ST.read_table_stream(spark, folder), daily, f"{work}/lake", f"{work}/state",
                                f"{work}/checkpoint")
+
+
+def normalize_all_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    root = f"{workspace.new_run_folder(spark, 'normalize_all_datasets')}/lake"
+    return LT.normalize_all_datasets(spark, tables.page_log(spark, folder), root)
+
+
+# The range read back by the registered lake range query.
+RANGE_DATASET = "daily_quotes"
+RANGE_START = datetime.date(2024, 1, 1)
+RANGE_END = datetime.date(2024, 12, 31)
+
+
+def read_lake_range(spark: SparkSession, folder: str) -> DataFrame:
+    return LT.plan_lake_range(tables.lake_files(spark, folder), tables.feed_catalog(spark, folder),
+                              RANGE_DATASET, RANGE_START, RANGE_END)

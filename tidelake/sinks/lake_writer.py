@@ -31,7 +31,8 @@ def check_columns(dataset: str, fields: list[str]) -> None:
         seen[low] = f
 
 
-def typed_table(records: DataFrame, fields: list[tuple[str, str]], numeric_fields=NUMERIC_FIELDS) -> DataFrame:
+def typed_table(records: DataFrame, fields: list[tuple[str, str]], numeric_fields=NUMERIC_FIELDS,
+                keep=()) -> DataFrame:
     """One dataset's records as a wide typed table: ``slice_date`` plus one column per field.
 
     ``fields`` are ``(name, spark_type)`` pairs from the inferred schema.
@@ -51,7 +52,7 @@ def typed_table(records: DataFrame, fields: list[tuple[str, str]], numeric_field
         else:
             c = J.normalized_text(v)
         cols.append(c.alias(name))
-    return records.withColumn("_m", m).select("slice_date", *cols)
+    return records.withColumn("_m", m).select(*keep, "slice_date", *cols)
 
 
 def write_slices(df: DataFrame, root: str, dataset: str) -> None:
