@@ -109,26 +109,9 @@ def object_fields(v: Column) -> Column:
 def canonical_json(v: Column) -> Column:
     """Text that is equal for JSON values equal as parsed JSON.
 
-    Keys are sorted and spacing removed by the variant encoding; numbers of an
-    object's top level are rendered by value so that ``1``, ``1.0`` and ``1e0``
-    agree.
+    The variant encoding sorts object keys, drops spacing, and stores
+    ``1``, ``1.0`` and ``1.50`` by value, so ``to_json`` of the parsed value
+    is canonical. Numbers written with an exponent parse as doubles and
+    render as doubles (``1e3`` as ``1000.0``).
     """
-    m = object_fields(v)
-    keys = F.array_sort(F.map_keys(m))
-    rendered = F.transform(
-        keys,
-        lambda k: F.concat(
-            F.to_json(F.array(k)),
-            F.lit(":"),
-            F.coalesce(_number_by_value(F.element_at(m, k)), F.to_json(F.element_at(m, k))),
-        ),
-    )
-    return F.when(m.isNull(), F.to_json(v)).otherwise(
-        F.concat(F.lit("{"), F.array_join(rendered, ","), F.lit("}"))
-    )
-
-
-def _number_by_value(v: Column) -> Column:
-    t = variant_type(v)
-    is_num = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    return F.when(is_num, F.concat(F.lit("#"), F.try_variant_get(v, "$", "double").cast("string")))
+    return F.to_json(v)

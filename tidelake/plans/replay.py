@@ -15,6 +15,8 @@ finds the slice already present.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,13 +82,22 @@ def write_fetches(spark: SparkSession, log: FetchLog, fetches: DataFrame, lake_r
     chosen_path = f"{log.work}/chosen"
     chosen.write.partitionBy("dataset").parquet(chosen_path)
     stored = spark.read.schema(chosen.schema).parquet(chosen_path)
+    jobs = []
     for dataset in catalog_names:
         fields = [(f, t) for ds, f, t in rows if ds == dataset]
-        if not fields:
-            continue
-        W.check_columns(dataset, [f for f, _ in fields])
-        table = W.typed_table(stored.filter(F.col("dataset") == dataset), fields)
-        W.write_slices(table, lake_root, dataset)
+        if fields:
+            W.check_columns(dataset, [f for f, _ in fields])
+            jobs.append((W.typed_table(stored.filter(F.col("dataset") == dataset), fields), dataset))
+    write_concurrently(jobs, lake_root)
+
+
+def write_concurrently(jobs: list[tuple[DataFrame, str]], lake_root: str, threads: int = 8) -> None:
+    """Write several datasets' tables as concurrent Spark jobs; each is its own table."""
+    if not jobs:
+        return
+    with ThreadPoolExecutor(max_workers=min(threads, len(jobs))) as pool:
+        for f in [pool.submit(W.write_slices, df, lake_root, ds) for df, ds in jobs]:
+            f.result()
 
 
 def replay_runs(spark: SparkSession, runs: DataFrame, page_log: DataFrame, catalog: DataFrame,
