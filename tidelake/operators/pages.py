@@ -336,3 +336,70 @@ SELECT run_id, dataset, slice_date,
             THEN CAST(sum_records AS BIGINT) END AS n_rows
 FROM agg
 """
+
+
+# DuckDB CTEs shared by the reference SQL of several queries: distinct
+# attempts with body facts (facts), page results (pr), fetch states (st) and
+# records of complete fetches (rec).
+FETCH_CTES = """
+a AS (SELECT DISTINCT ON (attempt_id) * FROM page_log),
+f0 AS (SELECT a.*, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS is_obj FROM a),
+f1 AS (SELECT *, json_type(CASE WHEN is_obj THEN body END, '$.data') AS data_type FROM f0),
+f2 AS (SELECT *, (NOT is_obj) OR (data_type IS NOT NULL AND data_type <> 'ARRAY') AS malformed FROM f1),
+facts AS (
+  SELECT *, coalesce(status = 200, false) AND NOT malformed AS good,
+         CASE WHEN malformed THEN NULL WHEN data_type IS NULL THEN 0
+              ELSE json_array_length(CASE WHEN NOT malformed THEN body END, '$.data') END AS n_records,
+         CASE WHEN json_type(CASE WHEN NOT malformed THEN body END, '$.pagination_key') = 'VARCHAR'
+                   AND json_extract_string(CASE WHEN NOT malformed THEN body END, '$.pagination_key') <> ''
+              THEN json_extract_string(CASE WHEN NOT malformed THEN body END, '$.pagination_key') END AS next_cursor
+  FROM f2
+),
+pr AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, dataset, slice_date, page_no ORDER BY attempt DESC) AS rn
+    FROM facts) WHERE rn = 1
+),
+agg AS (
+  SELECT run_id, dataset, slice_date,
+         count(*) AS n_pages, min(page_no) AS min_page, max(page_no) AS max_page,
+         bool_or(NOT good) AS any_bad,
+         count(*) FILTER (WHERE next_cursor IS NULL) AS n_null,
+         max(CASE WHEN next_cursor IS NULL THEN page_no END) AS null_page,
+         sum(n_records) AS sum_records
+  FROM pr GROUP BY ALL
+),
+firsts AS (SELECT run_id, dataset, slice_date, min(requested_at) AS first_requested FROM a GROUP BY ALL),
+st AS (
+  SELECT agg.run_id, agg.dataset, agg.slice_date,
+         CASE WHEN any_bad THEN 'failed'
+              WHEN min_page = 0 AND n_pages = max_page + 1 AND n_null = 1 AND null_page = max_page THEN 'complete'
+              ELSE 'truncated' END AS state,
+         CAST(n_pages AS INTEGER) AS n_pages,
+         CASE WHEN NOT any_bad AND min_page = 0 AND n_pages = max_page + 1 AND n_null = 1 AND null_page = max_page
+              THEN CAST(sum_records AS BIGINT) END AS n_rows,
+         firsts.first_requested
+  FROM agg JOIN firsts USING (run_id, dataset, slice_date)
+),
+rec AS (
+  SELECT run_id, dataset, slice_date, page_no, CAST(i AS INTEGER) AS pos, CAST(r AS JSON) AS record
+  FROM (
+    SELECT pr.run_id, pr.dataset, pr.slice_date, pr.page_no,
+           unnest(range(CAST(json_array_length(pr.body, '$.data') AS BIGINT))) AS i,
+           unnest(json_extract(pr.body, '$.data[*]')) AS r
+    FROM pr JOIN st USING (run_id, dataset, slice_date)
+    WHERE st.state = 'complete' AND pr.n_records > 0
+  )
+)
+"""
+
+EXPLODE_RECORDS_SQL = f"WITH {FETCH_CTES} SELECT run_id, dataset, slice_date, page_no, pos, CAST(record AS VARCHAR) AS record FROM rec"
+
+DROP_EMPTY_SLICES_SQL = f"""WITH {FETCH_CTES}
+SELECT run_id, dataset, slice_date, n_rows FROM st WHERE state = 'complete' AND n_rows > 0"""
+
+SCAN_FIRST_PAGE_SQL = f"""WITH {FETCH_CTES}
+SELECT run_id, dataset, slice_date, status, CASE WHEN good THEN n_records END AS n_records,
+       good AND next_cursor IS NOT NULL AS has_more,
+       CASE WHEN good AND next_cursor IS NOT NULL THEN 'truncated' WHEN good THEN 'complete' ELSE 'failed' END AS state
+FROM pr WHERE page_no = 0"""

@@ -204,3 +204,75 @@ def slice_revisions(records: DataFrame, good: DataFrame) -> DataFrame:
         F.min("first_requested").alias("first_fetched"),
         F.max("first_requested").alias("last_fetched"),
     )
+
+
+# DuckDB reference SQL for the record operators, built on the shared fetch CTEs.
+def _listed_sql() -> str:
+    return ", ".join(f"'{n}'" for n in NUMERIC_FIELDS)
+
+
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+RECORD_FIELD_CTES = f"""
+kv AS (
+  SELECT run_id, dataset, slice_date, page_no, pos, k AS field,
+         json_extract(record, '$."' || k || '"') AS v
+  FROM (SELECT *, unnest(json_keys(record)) AS k FROM rec WHERE json_type(record) = 'OBJECT')
+),
+kinds AS (
+  SELECT *, CASE json_type(v)
+      WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'fraction'
+      WHEN 'VARCHAR' THEN CASE WHEN regexp_matches(trim(json_extract_string(v, '$')), '{_NUMBER}')
+                               THEN 'numeric_text' ELSE 'text' END
+      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'null' END AS kind
+  FROM kv
+),
+schema AS (
+  SELECT dataset, field AS column_name,
+    CASE WHEN field IN ({_listed_sql()}) THEN 'double'
+         WHEN count(*) FILTER (WHERE kind <> 'null') = 0 THEN 'string'
+         WHEN count(*) FILTER (WHERE kind = 'integer') = count(*) FILTER (WHERE kind <> 'null') THEN 'bigint'
+         WHEN count(*) FILTER (WHERE kind IN ('integer', 'fraction')) = count(*) FILTER (WHERE kind <> 'null') THEN 'double'
+         WHEN count(*) FILTER (WHERE kind = 'boolean') = count(*) FILTER (WHERE kind <> 'null') THEN 'boolean'
+         ELSE 'string' END AS spark_type,
+    count(*) AS n_records
+  FROM kinds GROUP BY dataset, field
+)
+"""
+
+
+def _with(ctes: str, body: str) -> str:
+    from tidelake.operators.pages import FETCH_CTES
+
+    return f"WITH {FETCH_CTES}, {ctes} {body}"
+
+
+COERCE_NUMERIC_SQL = _with(RECORD_FIELD_CTES, f"""
+SELECT run_id, dataset, slice_date, page_no, pos, field,
+  CASE WHEN kind IN ('integer', 'fraction') THEN CAST(v AS DOUBLE)
+       WHEN kind = 'numeric_text' THEN TRY_CAST(trim(json_extract_string(v, '$')) AS DOUBLE) END AS value
+FROM kinds WHERE field IN ({_listed_sql()})""")
+
+INFER_RECORD_SCHEMA_SQL = _with(RECORD_FIELD_CTES, "SELECT * FROM schema")
+
+FIELD_KIND_PROFILE_SQL = _with(RECORD_FIELD_CTES, """
+SELECT dataset, field, kind, count(*) AS n_values, count(DISTINCT slice_date) AS n_slices,
+       min(slice_date) AS first_slice, max(slice_date) AS last_slice
+FROM kinds GROUP BY ALL""")
+
+NORMALIZE_STRINGS_SQL = _with(RECORD_FIELD_CTES, f"""
+SELECT r.run_id, r.dataset, r.slice_date, r.page_no, r.pos, s.column_name AS field,
+  CASE WHEN k.v IS NULL OR json_type(k.v) = 'NULL' THEN ''
+       WHEN json_type(k.v) = 'VARCHAR' THEN CASE WHEN json_extract_string(k.v, '$') = 'None' THEN ''
+                                                 ELSE json_extract_string(k.v, '$') END
+       ELSE CAST(k.v AS VARCHAR) END AS value
+FROM rec r JOIN schema s ON s.dataset = r.dataset AND s.spark_type = 'string' AND s.column_name NOT IN ({_listed_sql()})
+LEFT JOIN kinds k ON k.run_id = r.run_id AND k.dataset = r.dataset AND k.slice_date = r.slice_date
+  AND k.page_no = r.page_no AND k.pos = r.pos AND k.field = s.column_name""")
+
+OFF_DATE_RECORDS_SQL = _with(RECORD_FIELD_CTES, f"""
+SELECT run_id, dataset, slice_date, page_no, pos,
+  CASE WHEN json_type(record, '$.Date') = 'VARCHAR' THEN json_extract_string(record, '$.Date') END AS record_date
+FROM rec WHERE dataset IN ({", ".join(f"'{d}'" for d in BAR_DATASETS)})
+  AND (json_type(record, '$.Date') IS DISTINCT FROM 'VARCHAR'
+       OR json_extract_string(record, '$.Date') <> strftime(slice_date, '%Y-%m-%d'))""")
