@@ -137,3 +137,34 @@ def outcome_counts(runs: DataFrame, report: DataFrame) -> DataFrame:
         (n["n_saved"] + n["n_skipped"] + n["n_no_data"] + n["n_failed"]).alias("n_expected"),
         *[c.alias(k) for k, c in n.items()],
     )
+
+
+def _replay_sql(job: str, columns: str) -> str:
+    from tidelake.operators.pages import FETCH_CTES
+    from tidelake.operators.slices import EXPECTED_SLICES_SQL
+    from tidelake.sources.lake_listing import LAKE_INVENTORY_SQL
+
+    loaded = "recovered" if job == "repair" else "saved"
+    skip = "false" if job == "daily" else "e.was_present"
+    return f"""
+WITH {FETCH_CTES},
+inv AS (SELECT * FROM ({LAKE_INVENTORY_SQL})),
+e0 AS (SELECT x.* FROM ({EXPECTED_SLICES_SQL}) x JOIN load_runs r USING (run_id) WHERE r.job = '{job}'),
+e AS (SELECT e0.*, inv.dataset IS NOT NULL AS was_present FROM e0
+      LEFT JOIN inv ON inv.dataset = e0.dataset AND inv.slice_date = e0.slice_date),
+o AS (
+  SELECT e.run_id, e.dataset, e.slice_date, e.was_present,
+    CASE WHEN {skip} THEN 'skipped'
+         WHEN st.state = 'complete' AND st.n_rows > 0 THEN '{loaded}'
+         WHEN st.state = 'complete' THEN 'no_data' ELSE 'failed' END AS outcome,
+    CASE WHEN NOT ({skip}) AND st.state = 'complete' THEN st.n_rows END AS n_rows
+  FROM e LEFT JOIN st ON st.run_id = e.run_id AND st.dataset = e.dataset AND st.slice_date = e.slice_date
+)
+SELECT {columns} FROM o
+"""
+
+
+# Reference SQL (DuckDB) of the three replays, used by the tests.
+DAILY_LOAD_SQL = _replay_sql("daily", "run_id, dataset, slice_date, outcome, n_rows, was_present")
+BACKFILL_MONTHS_SQL = _replay_sql("backfill", "run_id, dataset, slice_date, outcome, n_rows")
+REPAIR_GAPS_SQL = _replay_sql("repair", "run_id, dataset, slice_date, outcome, n_rows")
