@@ -294,8 +294,8 @@ def rate_limit_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     work = workspace.new_run_folder(spark, "incremental_load")
-    daily = tables.load_runs(spark, folder).filter(F.col("job") == "daily")
-    return ST.incremental_load(ST.read_table_stream(spark, folder), daily, f"{work}/lake", f"{work}/state",
+    runs = tables.load_runs(spark, folder)
+    return ST.incremental_load(ST.read_table_stream(spark, folder), runs, f"{work}/lake", f"{work}/state",
                                f"{work}/checkpoint")
 
 

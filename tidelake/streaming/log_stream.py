@@ -171,11 +171,12 @@ def _typed_fields(spark: SparkSession, lake_root: str, dataset: str,
     return [(n, stored.get(n, t)) for n, t in sorted(names.items())]
 
 
-def incremental_load(stream: DataFrame, daily_runs: DataFrame, lake_root: str, state_root: str,
+def incremental_load(stream: DataFrame, runs: DataFrame, lake_root: str, state_root: str,
                      checkpoint: str) -> DataFrame:
     """Keep the lake current from daily runs' fetches read as a stream.
 
-    Each micro-batch stores its new attempts (partitioned by slice date, in
+    Only fetches of runs whose job is ``daily`` count. Each micro-batch
+    stores its new attempts (partitioned by slice date, in
     a folder of its own so a replayed batch rewrites only itself), then
     re-decides the slices it touched from every attempt stored for them: the
     winner is the complete, non-empty fetch whose earliest request is latest,
@@ -185,7 +186,8 @@ def incremental_load(stream: DataFrame, daily_runs: DataFrame, lake_root: str, s
     spark = stream.sparkSession
     log_root = f"{state_root}/log"
     slices_path = f"{state_root}/slices"
-    kept = stream.join(daily_runs.select("run_id").distinct(), "run_id", "left_semi").dropDuplicates(["attempt_id"])
+    daily = runs.filter(F.col("job") == "daily").select("run_id").distinct()
+    kept = stream.join(daily, "run_id", "left_semi").dropDuplicates(["attempt_id"])
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("slice_date").parquet(f"{log_root}/batch_id={batch_id}")
