@@ -116,3 +116,90 @@ def stale_snapshot_slices(pages: DataFrame, good: DataFrame, dataset: str = SNAP
         .withColumn("lag_days", lag.cast("int"))
         .withColumn("point_in_time", F.col("lag_days") == 0)
     )
+
+
+def _fetch_ctes() -> str:
+    from tidelake.operators.pages import FETCH_CTES
+
+    return FETCH_CTES
+
+
+# Reference SQL (DuckDB) for the fetch statistics, used by the tests.
+FETCH_ERROR_SUMMARY_SQL = f"""
+WITH {_fetch_ctes()},
+c AS (
+  SELECT dataset, run_id, slice_date, page_no,
+    CASE WHEN status IS NULL THEN 'no_response'
+         WHEN status = 200 THEN CASE WHEN malformed THEN 'bad_body' ELSE 'ok' END
+         WHEN status = 429 THEN 'rate_limited'
+         WHEN status BETWEEN 500 AND 599 THEN 'server_error'
+         ELSE 'client_error' END AS cls
+  FROM facts
+),
+rp AS (
+  SELECT dataset, count(*) AS retried_pages FROM (
+    SELECT dataset, run_id, slice_date, page_no FROM c GROUP BY ALL HAVING count(*) > 1
+  ) GROUP BY dataset
+)
+SELECT c.dataset, count(*) AS attempts,
+  count(*) FILTER (WHERE cls = 'ok') AS ok,
+  count(*) FILTER (WHERE cls = 'bad_body') AS bad_body,
+  count(*) FILTER (WHERE cls = 'rate_limited') AS rate_limited,
+  count(*) FILTER (WHERE cls = 'client_error') AS client_error,
+  count(*) FILTER (WHERE cls = 'server_error') AS server_error,
+  count(*) FILTER (WHERE cls = 'no_response') AS no_response,
+  CAST(coalesce(max(rp.retried_pages), 0) AS BIGINT) AS retried_pages
+FROM c LEFT JOIN rp USING (dataset)
+GROUP BY c.dataset
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM page_log),
+d AS (
+  SELECT dataset, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS request_day,
+         epoch_us(logged_at) - epoch_us(requested_at) AS delay
+  FROM a
+)
+SELECT dataset, request_day, count(*) AS attempts,
+  count(*) FILTER (WHERE delay > 3600000000) AS late_1h,
+  count(*) FILTER (WHERE delay > 86400000000) AS late_1d,
+  CAST(floor(max(delay) / 1000000.0) AS BIGINT) AS max_delay_s
+FROM d GROUP BY ALL
+"""
+
+RUN_TIMELINE_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM page_log),
+p AS (
+  SELECT run_id, count(*) AS attempts, count(DISTINCT dataset || chr(0) || CAST(slice_date AS VARCHAR)) AS slices,
+         min(requested_at) AS first_request, max(requested_at) AS last_request,
+         sum(coalesce(strlen(body), 0)) AS body_bytes
+  FROM a GROUP BY run_id
+)
+SELECT r.run_id, r.job, coalesce(p.attempts, 0) AS attempts, coalesce(p.slices, 0) AS slices,
+       p.first_request, p.last_request, CAST(coalesce(p.body_bytes, 0) AS BIGINT) AS body_bytes,
+       r.finished_at IS NULL AS cancelled
+FROM load_runs r LEFT JOIN p USING (run_id)
+"""
+
+EMPTY_FETCH_PROFILE_SQL = f"""
+WITH {_fetch_ctes()}
+SELECT dataset, CAST(isodow(slice_date) AS INTEGER) AS weekday, count(*) AS fetches,
+       count(*) FILTER (WHERE n_rows = 0) AS empty,
+       CAST(count(*) FILTER (WHERE n_rows = 0) AS DOUBLE) / count(*) AS empty_share
+FROM st WHERE state = 'complete' GROUP BY ALL
+"""
+
+STALE_SNAPSHOT_SLICES_SQL = f"""
+WITH {_fetch_ctes()},
+s AS (
+  SELECT st.run_id, st.slice_date,
+         CAST((st.first_requested AT TIME ZONE 'UTC') + INTERVAL 9 HOUR AS DATE) AS fetched_on
+  FROM st JOIN pr ON pr.run_id = st.run_id AND pr.dataset = st.dataset AND pr.slice_date = st.slice_date
+                 AND pr.page_no = 0
+  WHERE st.dataset = '{SNAPSHOT_DATASET}' AND st.state = 'complete' AND st.n_rows > 0
+    AND NOT contains(pr.params, 'date=')
+)
+SELECT run_id, slice_date, fetched_on, CAST(datediff('day', slice_date, fetched_on) AS INTEGER) AS lag_days,
+       datediff('day', slice_date, fetched_on) = 0 AS point_in_time
+FROM s
+"""

@@ -111,3 +111,104 @@ def calendar_records(page_log: DataFrame, dataset: str = CALENDAR_DATASET) -> Da
     good = P.good_fetches(P.fetch_status_of_pages(pages))
     chosen = P.pick_fetch(good.select(*FETCH, "first_requested"), SLICE, latest=True)
     return P.records_of(cal, P.winning_pages(pages, chosen))
+
+
+def _sql_parts() -> tuple[str, str, str]:
+    from tidelake.operators.pages import FETCH_CTES
+    from tidelake.operators.slices import EXPECTED_SLICES_SQL
+    from tidelake.sources.lake_listing import LAKE_INVENTORY_SQL
+
+    return FETCH_CTES, EXPECTED_SLICES_SQL, LAKE_INVENTORY_SQL
+
+
+_CTES, _EXPECTED, _INVENTORY = _sql_parts()
+
+# Reference SQL (DuckDB) for the lake audits, used by the tests. The span is
+# 2015-01-01 to 2024-12-31, the same as the registered audit jobs.
+LAKE_GAP_AUDIT_SQL = f"""
+WITH {_CTES},
+inv AS (SELECT * FROM ({_INVENTORY})),
+days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2015-01-01', DATE '2024-12-31', INTERVAL 1 DAY) t(d)),
+exp AS (
+  SELECT c.dataset, days.day AS slice_date FROM feed_catalog c, days WHERE c.grain = 'day' AND isodow(days.day) <= 5
+  UNION ALL
+  SELECT '{CALENDAR_DATASET}', day FROM days WHERE dayofmonth(day) = 1
+),
+g AS (
+  SELECT * FROM (
+    SELECT st.*, row_number() OVER (PARTITION BY dataset, slice_date ORDER BY first_requested DESC, run_id DESC) AS rn
+    FROM st WHERE state = 'complete' AND n_rows > 0
+  ) WHERE rn = 1
+)
+SELECT e.dataset, e.slice_date, g.n_rows AS recoverable_rows, g.run_id AS source_run_id
+FROM exp e LEFT JOIN g USING (dataset, slice_date)
+WHERE NOT EXISTS (SELECT 1 FROM inv WHERE inv.dataset = e.dataset AND inv.slice_date = e.slice_date)
+"""
+
+DATASET_FRESHNESS_SQL = f"""
+WITH inv AS (SELECT * FROM ({_INVENTORY})),
+h AS (SELECT dataset, count(*) AS n_slices, max(slice_date) AS latest_slice FROM inv GROUP BY dataset),
+wd AS (
+  SELECT CAST(d AS DATE) AS d
+  FROM generate_series(coalesce((SELECT min(latest_slice) FROM h), DATE '2024-12-31'), DATE '2024-12-31', INTERVAL 1 DAY) t(d)
+  WHERE isodow(d) <= 5
+),
+lag AS (SELECT h.dataset, count(wd.d) AS lag FROM h LEFT JOIN wd ON wd.d > h.latest_slice GROUP BY h.dataset)
+SELECT c.dataset, coalesce(h.n_slices, 0) AS n_slices, h.latest_slice,
+       CASE WHEN h.latest_slice IS NULL THEN NULL ELSE CAST(lag.lag AS INTEGER) END AS lag_weekdays
+FROM feed_catalog c LEFT JOIN h USING (dataset) LEFT JOIN lag USING (dataset)
+"""
+
+BACKFILL_PLAN_SQL = f"""
+WITH inv AS (SELECT * FROM ({_INVENTORY})),
+e AS (
+  SELECT DISTINCT CAST(date_trunc('month', x.slice_date) AS DATE) AS month_start, x.dataset, x.slice_date
+  FROM ({_EXPECTED}) x JOIN load_runs r USING (run_id) WHERE r.job = 'backfill'
+),
+a AS (
+  SELECT e.*, c.grain, c.pause_s FROM e JOIN feed_catalog c USING (dataset)
+  WHERE NOT EXISTS (SELECT 1 FROM inv WHERE inv.dataset = e.dataset AND inv.slice_date = e.slice_date)
+)
+SELECT m.month_start, count(a.dataset) AS n_absent, count(a.dataset) AS min_requests,
+       1.0 + coalesce(sum(CASE WHEN a.grain = 'day' THEN a.pause_s ELSE 0 END), 0) AS pause_s
+FROM (SELECT DISTINCT month_start FROM e) m LEFT JOIN a USING (month_start)
+GROUP BY m.month_start
+"""
+
+TRADING_CALENDAR_SQL = f"""
+WITH {_CTES},
+g AS (
+  SELECT * FROM (
+    SELECT st.*, row_number() OVER (PARTITION BY dataset, slice_date ORDER BY first_requested DESC, run_id DESC) AS rn
+    FROM st WHERE state = 'complete' AND n_rows > 0 AND dataset = '{CALENDAR_DATASET}'
+  ) WHERE rn = 1
+),
+r AS (
+  SELECT rec.slice_date AS month_start, rec.run_id, rec.page_no, rec.pos,
+         json_extract(rec.record, '$.Date') AS dv, json_extract(rec.record, '$.DayKind') AS kv
+  FROM rec JOIN g USING (run_id, dataset, slice_date)
+),
+s AS (
+  SELECT *,
+    CASE WHEN json_type(dv) = 'VARCHAR' AND regexp_full_match(json_extract_string(dv, '$'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN CAST(try_strptime(json_extract_string(dv, '$'), '%Y-%m-%d') AS DATE) END AS day,
+    CASE WHEN kv IS NULL OR json_type(kv) = 'NULL' THEN ''
+         WHEN json_type(kv) = 'VARCHAR' THEN CASE WHEN json_extract_string(kv, '$') = 'None' THEN '' ELSE json_extract_string(kv, '$') END
+         ELSE CAST(kv AS VARCHAR) END AS day_kind
+  FROM r
+)
+SELECT month_start, day, day_kind, run_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY month_start, day ORDER BY page_no DESC, pos DESC) AS rn
+  FROM s WHERE day IS NOT NULL
+) WHERE rn = 1
+"""
+
+TRADING_DAY_GAPS_SQL = f"""
+WITH cal AS (SELECT * FROM ({TRADING_CALENDAR_SQL})),
+inv AS (SELECT * FROM ({_INVENTORY})),
+days AS (SELECT DISTINCT day FROM cal WHERE day_kind = '1')
+SELECT c.dataset, d.day AS slice_date
+FROM days d, feed_catalog c
+WHERE c.cadence = 'daily' AND c.grain = 'day'
+  AND NOT EXISTS (SELECT 1 FROM inv WHERE inv.dataset = c.dataset AND inv.slice_date = d.day)
+"""

@@ -133,3 +133,17 @@ SELECT run_id, dataset, slice_date,
   END AS params, dataset_order
 FROM s
 """
+
+
+def _inventory_sql() -> str:
+    from tidelake.sources.lake_listing import LAKE_INVENTORY_SQL
+
+    return LAKE_INVENTORY_SQL
+
+
+# Reference SQL (DuckDB) for missing_slices, used by the tests.
+MISSING_SLICES_SQL = f"""
+WITH e AS (SELECT * FROM ({EXPECTED_SLICES_SQL})), inv AS (SELECT * FROM ({_inventory_sql()}))
+SELECT run_id, dataset, slice_date FROM e
+WHERE NOT EXISTS (SELECT 1 FROM inv WHERE inv.dataset = e.dataset AND inv.slice_date = e.slice_date)
+"""

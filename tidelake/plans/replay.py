@@ -168,3 +168,36 @@ SELECT {columns} FROM o
 DAILY_LOAD_SQL = _replay_sql("daily", "run_id, dataset, slice_date, outcome, n_rows, was_present")
 BACKFILL_MONTHS_SQL = _replay_sql("backfill", "run_id, dataset, slice_date, outcome, n_rows")
 REPAIR_GAPS_SQL = _replay_sql("repair", "run_id, dataset, slice_date, outcome, n_rows")
+
+
+def _outcome_counts_sql() -> str:
+    from tidelake.functions.dates import EXPAND_LOOKBACK_SQL, EXPAND_MONTHS_SQL, RESOLVE_TARGET_DATE_SQL
+
+    return f"""
+WITH o AS (
+  SELECT run_id, outcome FROM ({DAILY_LOAD_SQL})
+  UNION ALL SELECT run_id, outcome FROM ({BACKFILL_MONTHS_SQL})
+  UNION ALL SELECT run_id, outcome FROM ({REPAIR_GAPS_SQL})
+),
+ok AS (
+  SELECT run_id FROM ({RESOLVE_TARGET_DATE_SQL}) WHERE target_date IS NOT NULL
+  UNION SELECT run_id FROM ({EXPAND_MONTHS_SQL})
+  UNION SELECT run_id FROM ({EXPAND_LOOKBACK_SQL})
+),
+c AS (
+  SELECT run_id,
+    count(*) FILTER (WHERE outcome IN ('saved', 'recovered')) AS n_saved,
+    count(*) FILTER (WHERE outcome = 'skipped') AS n_skipped,
+    count(*) FILTER (WHERE outcome = 'no_data') AS n_no_data,
+    count(*) FILTER (WHERE outcome = 'failed') AS n_failed
+  FROM o GROUP BY run_id
+)
+SELECT r.run_id, r.job, r.run_id IN (SELECT run_id FROM ok) AS args_ok,
+  coalesce(c.n_saved + c.n_skipped + c.n_no_data + c.n_failed, 0) AS n_expected,
+  coalesce(c.n_saved, 0) AS n_saved, coalesce(c.n_skipped, 0) AS n_skipped,
+  coalesce(c.n_no_data, 0) AS n_no_data, coalesce(c.n_failed, 0) AS n_failed
+FROM load_runs r LEFT JOIN c USING (run_id)
+"""
+
+
+RUN_OUTCOME_COUNTS_SQL = _outcome_counts_sql()
