@@ -43,3 +43,17 @@ def test_first_page_only(spark):
     log = feed.scan_first_page_only(requests, transport, retry_wait_s=0, page_pause_s=0)
     assert [(r.page_no, r.attempt) for r in log.collect()] == [(0, 1)]
     assert pages.scan_first_page(log).first().state == "truncated"
+
+
+def test_range_feed_requests_each_month_once(spark):
+    def ranged(request, params, page_no, attempt):
+        return 200, '{"data":[{"Date":"2024-02-01"}]}', None, 3
+
+    requests = spark.createDataFrame(
+        [(1, "market_calendar", dt.date(2024, 2, d), "/cal", None) for d in (1, 14, 29)]
+        + [(1, "market_calendar", dt.date(2024, 3, 4), "/cal", "")],
+        "run_id bigint, dataset string, slice_date date, endpoint string, params string")
+    log = feed.scan_range_feed(requests, ranged, retry_wait_s=0, page_pause_s=0)
+    rows = sorted((r.slice_date, r.params) for r in log.collect())
+    assert rows == [(dt.date(2024, 2, 1), "from=20240201&to=20240229"),
+                    (dt.date(2024, 3, 1), "from=20240301&to=20240331")]

@@ -103,6 +103,20 @@ def test_explode_keeps_repeats_and_order(spark):
     assert [(r.run_id, r.n_rows) for r in kept] == [(1, 4)]
 
 
+def test_union_pages_of_chosen_fetches(spark):
+    rows = [
+        attempt(1, 0, 200, '{"data":[{"a":1}],"pagination_key":"c1"}'),
+        attempt(2, 1, 429, '{"message":"slow"}'),
+        attempt(3, 1, 200, '{"data":[{"a":2},{"a":2}]}', attempt_no=2),
+        attempt(3, 1, 200, '{"data":[{"a":2},{"a":2}]}', attempt_no=2),
+        attempt(4, 0, 200, '{"data":[{"b":1}]}', run_id=2),
+    ]
+    log = log_df(spark, rows)
+    chosen = spark.createDataFrame([(1, "daily_quotes", dt.date(2024, 1, 5))], "run_id bigint, dataset string, slice_date date")
+    out = sorted((r.run_id, r.page_no, r.pos) for r in pages.union_pages(log, chosen).collect())
+    assert out == [(1, 0, 0), (1, 1, 0), (1, 1, 1)]
+
+
 def test_cursor_chain_ends(spark):
     rows = [
         # last

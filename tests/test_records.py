@@ -60,3 +60,33 @@ def test_off_date_records(spark):
     recs = ['{"Date":"2024-01-05"}', '{"Date":"2024-01-04"}', '{"Code":"x"}', '{"Date":20240105}']
     out = sorted((r.pos, r.record_date) for r in R.off_date_records(_records(spark, recs)).collect())
     assert out == [(1, "2024-01-04"), (2, None), (3, None)]
+
+
+def test_records_to_table_unions_keys_and_types(spark):
+    recs = ['{"Code":"1301","C":"12.5","Lot":1}', '{"Code":"None","Lot":2,"Extra":{"k":[1]}}', '{"C":"junk"}']
+    records = _records(spark, recs)
+    table = R.records_to_table(records, "daily_quotes")
+    assert dict(table.dtypes)["C"] == "double" and dict(table.dtypes)["Lot"] == "bigint"
+    rows = {r.pos: r for r in table.collect()}
+    assert (rows[0].Code, rows[0].C, rows[0].Lot, rows[0].Extra) == ("1301", 12.5, 1, "")
+    assert (rows[1].Code, rows[1].C, rows[1].Extra) == ("", None, '{"k":[1]}')
+    assert (rows[2].Code, rows[2].C, rows[2].Lot) == ("", None, None)
+    assert R.records_to_table(records, "other_dataset").count() == 0
+
+
+def test_normalize_table_rules_per_column(spark):
+    df = spark.createDataFrame(
+        [(" 1.5 ", 3, "None", None, [1, 2], True), ("abc", None, None, "x", None, False), ("1e3", 7, "ok", "None", [], None)],
+        "C string, Vo int, Name string, Note string, Tags array<int>, Flag boolean",
+    )
+    out = R.normalize_table(df)
+    assert out.columns == df.columns and out.count() == 3
+    assert dict(out.dtypes) == {"C": "double", "Vo": "double", "Name": "string", "Note": "string",
+                                "Tags": "string", "Flag": "boolean"}
+    rows = out.collect()
+    assert [r.C for r in rows] == [1.5, None, 1000.0]
+    assert [r.Vo for r in rows] == [3.0, None, 7.0]
+    assert [r.Name for r in rows] == ["", "", "ok"]
+    assert [r.Note for r in rows] == ["", "x", ""]
+    assert [r.Tags for r in rows] == ["[1,2]", "", "[]"]
+    assert [r.Flag for r in rows] == [True, False, None]

@@ -188,6 +188,16 @@ def records_of(page_log: DataFrame, winning_pages: DataFrame) -> DataFrame:
     )
 
 
+def union_pages(page_log: DataFrame, fetches: DataFrame) -> DataFrame:
+    """All records of the given fetches' pages, repeats kept, ordered by ``(page_no, pos)``.
+
+    The order is carried by the columns rather than by row order, so it
+    survives any later shuffle; sort by them only where a reader needs it.
+    """
+    pages = page_results(attempt_facts(page_log, distinct=False))
+    return records_of(page_log, winning_pages(pages, fetches))
+
+
 def complete_records(page_log: DataFrame) -> DataFrame:
     """Records of every complete fetch as VARIANT, with fetch key, page and position."""
     pages = page_results(attempt_facts(page_log, distinct=False))

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidelake.config import BAR_DATASETS, FETCH_KEY, MAX_INLINE_ROWS, NUMERIC_FIELDS
+from tidelake.config import BAR_DATASETS, BLANK_TOKENS, FETCH_KEY, MAX_INLINE_ROWS, NUMERIC_FIELDS
 from tidelake.functions import json_values as J
+from tidelake.sinks.lake_writer import check_columns, typed_table
 
 FETCH = list(FETCH_KEY)
 RECORD_KEY = FETCH + ["page_no", "pos"]
@@ -118,6 +120,48 @@ def normalize_records(records: DataFrame, rows) -> DataFrame:
     return paired.select(*RECORD_KEY, "field", "spark_type", *[c.alias(k) for k, c in typed.items()])
 
 
+def records_to_table(records: DataFrame, dataset: str, fields: list[tuple[str, str]] | None = None,
+                     keep=RECORD_KEY) -> DataFrame:
+    """One dataset's records as a wide table: one column per field, union of all record keys.
+
+    ``fields`` are ``(name, spark_type)`` pairs; without them the types are
+    inferred from the dataset's own records (one small aggregate, collected
+    after a size check). Records of other datasets are ignored.
+    """
+    mine = records.filter(F.col("dataset") == dataset)
+    if fields is None:
+        fields = [(f, t) for ds, f, t in schema_rows(infer_record_schema(mine)) if ds == dataset]
+    check_columns(dataset, [f for f, _ in fields])
+    return typed_table(mine, fields, keep=[c for c in keep if c != "slice_date"])
+
+
+def normalize_table(df: DataFrame, numeric_fields=NUMERIC_FIELDS, blank_tokens=BLANK_TOKENS) -> DataFrame:
+    """Apply the storage rule to each column of a typed table, keeping column order and rows.
+
+    Listed numeric columns become double (numbers as they are, numeric text
+    parsed, anything else null); text and nested columns become text with
+    null and blank tokens as ''; other columns are unchanged. Names match
+    case-sensitively.
+    """
+    nested = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
+    numeric = (T.NumericType, T.BooleanType)
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if f.name in numeric_fields:
+            if isinstance(f.dataType, numeric):
+                c = c.cast("double")
+            elif isinstance(f.dataType, T.StringType):
+                c = J.number_from_text(c)
+            else:
+                c = F.lit(None).cast("double")
+        elif isinstance(f.dataType, (T.StringType, *nested)):
+            text = F.to_json(c) if isinstance(f.dataType, nested) else c
+            c = F.when(text.isNull() | text.isin(*blank_tokens), F.lit("")).otherwise(text)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
 def normalize_strings(records: DataFrame, rows, numeric_fields=NUMERIC_FIELDS) -> DataFrame:
     """Unlisted string-typed fields of every record as stored text: never null."""
     string_rows = [r for r in rows if r[2] == "string" and r[1] not in numeric_fields]

@@ -141,6 +141,23 @@ def scan_snapshot_feed(requests: DataFrame, transport: Transport, **options) ->
     return log.join(days, ["run_id", "dataset"]).withColumn("slice_date", F.col("_day")).drop("_day")
 
 
+def scan_range_feed(requests: DataFrame, transport: Transport, **options) -> DataFrame:
+    """Range datasets: each slice is a month, requested as one paginated ``from``/``to`` range.
+
+    The range runs from the slice's month start to its last day; a request
+    that already carries parameters keeps them.
+    """
+    month = F.trunc("slice_date", "month")
+    bounds = F.concat(
+        F.lit("from="), F.date_format(month, "yyyyMMdd"),
+        F.lit("&to="), F.date_format(F.last_day(month), "yyyyMMdd"),
+    )
+    ranged = requests.withColumn("slice_date", month).withColumn(
+        "params", F.when(F.coalesce(F.col("params"), F.lit("")) != "", F.col("params")).otherwise(bounds)
+    ).dropDuplicates(["run_id", "dataset", "slice_date"])
+    return scan_paged_feed(ranged, transport, **options)
+
+
 def scan_first_page_only(requests: DataFrame, transport: Transport, **options) -> DataFrame:
     """Recovery read: one page per slice, one attempt, cursor not followed."""
     options.update(max_pages=1, max_attempts=1)
