@@ -26,25 +26,30 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def json_kind(v: Column) -> Column:
+def json_kind(v: Column, numeric_text: bool = True) -> Column:
     """One of :data:`KINDS` for a variant value; SQL NULL for a missing value.
 
     Integers parse as BIGINT; any number with a fraction or exponent parses
     as DECIMAL or DOUBLE. A DECIMAL of scale 0 with more than 18 digits is an
     integer too large for BIGINT; a shorter one was written with a point
-    (``1.0``) and is a fraction.
+    (``1.0``) and is a fraction. With ``numeric_text=False`` every string is
+    ``text``, which spares a pattern test per string where the two need not
+    be told apart.
     """
     t = variant_type(v)
-    dec_scale = F.regexp_extract(t, r"^DECIMAL\((\d+),(\d+)\)$", 2)
-    dec_prec = F.regexp_extract(t, r"^DECIMAL\((\d+),(\d+)\)$", 1)
-    text = F.try_variant_get(v, "$", "string")
+    decimal = r"^DECIMAL\((\d+),(\d+)\)$"
+    big_integer = (F.regexp_extract(t, decimal, 2) == "0") & (F.regexp_extract(t, decimal, 1).cast("int") > 18)
+    string_kind = F.lit("text")
+    if numeric_text:
+        text = F.try_variant_get(v, "$", "string")
+        string_kind = F.when(is_number_text(text), F.lit("numeric_text")).otherwise(F.lit("text"))
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(t == "VOID", F.lit("null"))
+        .when(t == "STRING", string_kind)
         .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-        .when((dec_scale == "0") & (dec_prec.cast("int") > 18), F.lit("integer"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
-        .when(t == "STRING", F.when(is_number_text(text), F.lit("numeric_text")).otherwise(F.lit("text")))
+        .when(t.startswith("DECIMAL"), F.when(big_integer, F.lit("integer")).otherwise(F.lit("fraction")))
+        .when(t.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
+        .when(t == "VOID", F.lit("null"))
         .when(t == "BOOLEAN", F.lit("boolean"))
         .when(t.startswith("OBJECT"), F.lit("object"))
         .when(t.startswith("ARRAY"), F.lit("array"))
@@ -102,8 +107,13 @@ def string_or_null(v: Column) -> Column:
 
 
 def object_fields(v: Column) -> Column:
-    """A JSON object as ``map<string, variant>``; null when the value is not an object."""
-    return F.when(variant_type(v).startswith("OBJECT"), F.try_variant_get(v, "$", "map<string,variant>"))
+    """A JSON object as ``map<string, variant>``; null when the value is not an object.
+
+    The conversion itself fails (to null) for arrays, scalars and JSON null,
+    so no type test is needed; rendering a whole record's type would cost
+    more than reading it.
+    """
+    return F.try_variant_get(v, "$", "map<string,variant>")
 
 
 def canonical_json(v: Column) -> Column:

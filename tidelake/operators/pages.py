@@ -172,7 +172,8 @@ def records_of(page_log: DataFrame, winning_pages: DataFrame) -> DataFrame:
     """One row per record of the given pages, as VARIANT ``rec`` with ``pos``.
 
     Pages are matched on attempt id; the body is parsed in the scan stage and
-    only good, non-empty ones cross the shuffle. Copies of an attempt are
+    only good, non-empty ones cross the shuffle. Columns of ``winning_pages``
+    other than the attempt id are carried onto each record. Copies of an attempt are
     dropped on the join's own partitioning, so no further shuffle is added.
     """
     payload = (
@@ -180,10 +181,11 @@ def records_of(page_log: DataFrame, winning_pages: DataFrame) -> DataFrame:
         .select("attempt_id", F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>").alias("data"))
         .filter(F.size("data") > 0)
     )
+    carried = [c for c in winning_pages.columns if c != "attempt_id"]
     return (
         payload.join(winning_pages, "attempt_id")
         .dropDuplicates(["attempt_id"])
-        .select(*FETCH, "page_no", F.posexplode("data").alias("pos", "rec"))
+        .select(*carried, F.posexplode("data").alias("pos", "rec"))
         .withColumn("pos", F.col("pos").cast("int"))
     )
 

@@ -47,7 +47,7 @@ def infer_record_schema(records: DataFrame, numeric_fields=NUMERIC_FIELDS) -> Da
     integers give bigint, all numbers with some fraction double, all booleans
     boolean; strings, nested values, mixed kinds or no value give string.
     """
-    kind = J.json_kind(F.col("value"))
+    kind = J.json_kind(F.col("value"), numeric_text=False)
     fields = record_fields(records).select("dataset", "field", kind.alias("kind"))
     agg = fields.groupBy("dataset", "field").agg(
         F.count("*").alias("n_records"),

@@ -15,8 +15,6 @@ finds the slice already present.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,32 +70,28 @@ def write_fetches(spark: SparkSession, log: FetchLog, fetches: DataFrame, lake_r
 
     Types come from the schema inferred over all complete fetches of the
     log, so every writer of a dataset stores the same column types. The
-    chosen records are written once, partitioned by dataset, and each
-    dataset's write reads only its own partition.
+    records of all complete fetches are written once, partitioned by
+    dataset and flagged where their fetch is chosen; the flag rides on the
+    light page table, so the payload shuffle is the one of the record join.
+    Each dataset's write then reads only its own partition.
     """
-    complete = log.status.filter(F.col("state") == "complete")
-    all_records = workspace.materialize(log.records_of(complete), log.work, "records")
-    rows = R.schema_rows(R.infer_record_schema(all_records))
-    chosen = all_records.join(fetches.select(*FETCH), FETCH, "left_semi")
-    chosen_path = f"{log.work}/chosen"
-    chosen.write.partitionBy("dataset").parquet(chosen_path)
-    stored = spark.read.schema(chosen.schema).parquet(chosen_path)
+    complete = log.status.filter(F.col("state") == "complete").select(*FETCH)
+    chosen = fetches.select(*FETCH).distinct().withColumn("chosen", F.lit(True))
+    flagged = P.winning_pages(log.pages, complete).join(chosen, FETCH, "left").withColumn(
+        "chosen", F.coalesce("chosen", F.lit(False)))
+    records = P.records_of(log.page_log, flagged)
+    path = f"{log.work}/records"
+    records.write.partitionBy("dataset").parquet(path)
+    stored = spark.read.schema(records.schema).parquet(path)
+    rows = R.schema_rows(R.infer_record_schema(stored))
     jobs = []
     for dataset in catalog_names:
         fields = [(f, t) for ds, f, t in rows if ds == dataset]
         if fields:
             W.check_columns(dataset, [f for f, _ in fields])
-            jobs.append((W.typed_table(stored.filter(F.col("dataset") == dataset), fields), dataset))
-    write_concurrently(jobs, lake_root)
-
-
-def write_concurrently(jobs: list[tuple[DataFrame, str]], lake_root: str, threads: int = 8) -> None:
-    """Write several datasets' tables as concurrent Spark jobs; each is its own table."""
-    if not jobs:
-        return
-    with ThreadPoolExecutor(max_workers=min(threads, len(jobs))) as pool:
-        for f in [pool.submit(W.write_slices, df, lake_root, ds) for df, ds in jobs]:
-            f.result()
+            mine = stored.filter((F.col("dataset") == dataset) & F.col("chosen"))
+            jobs.append((W.typed_table(mine, fields), dataset))
+    W.write_concurrently(jobs, lake_root)
 
 
 def replay_runs(spark: SparkSession, runs: DataFrame, page_log: DataFrame, catalog: DataFrame,

@@ -8,6 +8,8 @@ untouched; an empty write changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,22 @@ def write_slices(df: DataFrame, root: str, dataset: str) -> None:
     )
 
 
+def write_concurrently(jobs: list[tuple[DataFrame, str]], root: str, threads: int = 8) -> None:
+    """Write several datasets' tables as concurrent Spark jobs; each is its own table.
+
+    Every dataset is a separate write with its own columns, so the jobs are
+    submitted together and the scheduler fills the cluster with their tasks
+    instead of running one small job at a time. The first failure is raised
+    once all writes have ended.
+    """
+    if not jobs:
+        return
+    with ThreadPoolExecutor(max_workers=min(threads, len(jobs))) as pool:
+        futures = [pool.submit(write_slices, df, root, ds) for df, ds in jobs]
+    for f in futures:
+        f.result()
+
+
 def write_missing_slices(df: DataFrame, root: str, dataset: str, inventory: DataFrame) -> None:
     """Write only the slices the inventory lacks; present slices stay untouched."""
     held = inventory.filter(F.col("dataset") == dataset).select("slice_date")

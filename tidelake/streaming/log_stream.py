@@ -209,10 +209,12 @@ def incremental_load(stream: DataFrame, runs: DataFrame, lake_root: str, state_r
         records.write.partitionBy("dataset").parquet(f"{stage}/records")
         records = spark.read.schema(records.schema).parquet(f"{stage}/records")
         inferred = R.schema_rows(R.infer_record_schema(records))
+        writes = []
         for dataset in sorted({r[0] for r in inferred}):
             fields = _typed_fields(spark, lake_root, dataset, [(f, t) for d, f, t in inferred if d == dataset])
             W.check_columns(dataset, [f for f, _ in fields])
-            W.write_slices(W.typed_table(records.filter(F.col("dataset") == dataset), fields), lake_root, dataset)
+            writes.append((W.typed_table(records.filter(F.col("dataset") == dataset), fields), dataset))
+        W.write_concurrently(writes, lake_root)
         changed = winners.select(*SLICE, "run_id", "n_rows")
         merged = _merge_partitions(spark, changed, slices_path, SLICE, "dataset")
         _replace_partitions(merged, slices_path, f"{stage}/slices", "dataset")
