@@ -81,16 +81,18 @@ def attempt_facts(page_log: DataFrame, distinct: bool = True) -> DataFrame:
 def page_results(facts: DataFrame) -> DataFrame:
     """Each page's result: its attempt with the highest attempt number.
 
-    Also keeps the page's earliest request time. The input is clustered by
-    fetch once, so this and every later per-fetch step share one shuffle.
+    Also keeps the page's earliest request time. The shuffle is keyed by
+    page, not by fetch, and is preceded by a map-side combine of copies and
+    retries: a fetch with very many pages is spread over many tasks, and the
+    per-fetch steps that follow pre-aggregate before their own, small,
+    shuffle, so no single task receives a hot fetch's attempts.
     """
     result = F.max_by(
         F.struct("attempt_id", "attempt", "status", "good", "n_records", "next_cursor", "params"),
         F.col("attempt"),
     )
     return (
-        facts.repartition(*FETCH)
-        .groupBy(*FETCH, "page_no")
+        facts.groupBy(*FETCH, "page_no")
         .agg(result.alias("r"), F.min("requested_at").alias("page_first_requested"))
         .select(*FETCH, "page_no", "r.*", "page_first_requested")
     )
