@@ -4,6 +4,7 @@ from helpers import attempt, log_df
 
 from tidelake.operators import pages
 from tidelake.operators import records as R
+from tidelake.config import NUMERIC_FIELDS
 
 
 def _records(spark, recs, dataset="daily_quotes"):
@@ -90,3 +91,72 @@ def test_normalize_table_rules_per_column(spark):
     assert [r.Note for r in rows] == ["", "x", ""]
     assert [r.Tags for r in rows] == ["[1,2]", "", "[]"]
     assert [r.Flag for r in rows] == [True, False, None]
+
+
+def _brute_force_drift(rows):
+    """Walk each field's days in order, re-inferring the type from all values so far."""
+    import json
+
+    kinds_of = {}
+    for day, rec in rows:
+        for k, v in json.loads(rec).items():
+            if v is None:
+                kind = "null"
+            elif isinstance(v, bool):
+                kind = "boolean"
+            elif isinstance(v, int):
+                kind = "integer"
+            elif isinstance(v, float):
+                kind = "fraction"
+            else:
+                kind = "other"
+            kinds_of.setdefault(k, {}).setdefault(day, []).append(kind)
+    out = set()
+    for field, by_day in kinds_of.items():
+        seen, previous = [], None
+        for day in sorted(by_day):
+            seen += by_day[day]
+            vals = [k for k in seen if k != "null"]
+            if field in NUMERIC_FIELDS:
+                typ = "double"
+            elif not vals:
+                typ = "string"
+            elif all(k == "integer" for k in vals):
+                typ = "bigint"
+            elif all(k in ("integer", "fraction") for k in vals):
+                typ = "double"
+            elif all(k == "boolean" for k in vals):
+                typ = "boolean"
+            else:
+                typ = "string"
+            if previous is not None and typ != previous:
+                out.add((field, day, previous, typ, sum(k != "null" for k in by_day[day])))
+            previous = typ
+    return out
+
+
+def test_schema_drift_by_day_matches_brute_force(spark):
+    import datetime as dt
+
+    d = [dt.date(2024, 1, i) for i in (4, 5, 8, 9)]
+    rows = [
+        (d[0], '{"Lot":1,"Flag":null,"Code":"a","C":1}'),
+        (d[0], '{"Lot":2,"Flag":null}'),
+        (d[1], '{"Lot":2.5,"Flag":true,"C":"1.5"}'),
+        (d[1], '{"Lot":3,"Flag":false,"Extra":[1]}'),
+        (d[2], '{"Lot":null,"Flag":1,"Code":"b"}'),
+        (d[2], '{"Lot":4,"Flag":1}'),
+        (d[3], '{"Lot":"x","Code":7,"Extra":null}'),
+        (d[3], '{"Lot":"x","Code":7,"Extra":null}'),
+    ]
+    log = []
+    for i, day in enumerate(sorted({r[0] for r in rows})):
+        body = '{"data":[' + ",".join(r for dd, r in rows if dd == day) + "]}"
+        log.append(attempt(i + 1, 0, 200, body, slice_date=day, params=f"date={day:%Y%m%d}"))
+    records = pages.complete_records(log_df(spark, log))
+    got = {(r.column_name, r.slice_date, r.previous_type, r.new_type, r.day_values)
+           for r in R.schema_drift_by_day(records).collect()}
+    assert got == _brute_force_drift(rows)
+    assert ("Lot", d[1], "bigint", "double", 2) in got
+    assert ("Flag", d[1], "string", "boolean", 2) in got
+    assert ("Lot", d[3], "double", "string", 2) in got

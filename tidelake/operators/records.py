@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tidelake.config import BAR_DATASETS, BLANK_TOKENS, FETCH_KEY, MAX_INLINE_ROWS, NUMERIC_FIELDS
 from tidelake.functions import json_values as J
@@ -40,34 +41,80 @@ def coerce_numeric(records: DataFrame, numeric_fields=NUMERIC_FIELDS) -> DataFra
     )
 
 
-def infer_record_schema(records: DataFrame, numeric_fields=NUMERIC_FIELDS) -> DataFrame:
-    """Each dataset's fields and storage types, from all its object records.
-
-    Listed names are double. Otherwise, over the non-null values: all
-    integers give bigint, all numbers with some fraction double, all booleans
-    boolean; strings, nested values, mixed kinds or no value give string.
-    """
+def _kind_counts(records: DataFrame, by: list[str]) -> DataFrame:
+    """Per ``by`` and field: records holding the field, non-null values, and
+    how many of those are integers, fractions and booleans."""
     kind = J.json_kind(F.col("value"), numeric_text=False)
-    fields = record_fields(records).select("dataset", "field", kind.alias("kind"))
-    agg = fields.groupBy("dataset", "field").agg(
+    fields = record_fields(records).select(*by, "field", kind.alias("kind"))
+    return fields.groupBy(*by, "field").agg(
         F.count("*").alias("n_records"),
         F.count_if(F.col("kind") != "null").alias("n_values"),
         F.count_if(F.col("kind") == "integer").alias("n_int"),
         F.count_if(F.col("kind") == "fraction").alias("n_frac"),
         F.count_if(F.col("kind") == "boolean").alias("n_bool"),
     )
-    n = F.col("n_values")
-    spark_type = (
-        F.when(F.col("field").isin(*numeric_fields), "double")
-        .when(n == 0, "string")
-        .when(F.col("n_int") == n, "bigint")
-        .when(F.col("n_int") + F.col("n_frac") == n, "double")
-        .when(F.col("n_bool") == n, "boolean")
+
+
+def _storage_type(field: Column, n_values: Column, n_int: Column, n_frac: Column, n_bool: Column,
+                  numeric_fields=NUMERIC_FIELDS) -> Column:
+    """The storage type that kind counts call for (see :func:`infer_record_schema`)."""
+    return (
+        F.when(field.isin(*numeric_fields), "double")
+        .when(n_values == 0, "string")
+        .when(n_int == n_values, "bigint")
+        .when(n_int + n_frac == n_values, "double")
+        .when(n_bool == n_values, "boolean")
         .otherwise("string")
     )
+
+
+def infer_record_schema(records: DataFrame, numeric_fields=NUMERIC_FIELDS) -> DataFrame:
+    """Each dataset's fields and storage types, from all its object records.
+
+    Listed names are double. Otherwise, over the non-null values: all
+    integers give bigint, all numbers with some fraction double, all booleans
+    boolean; strings, nested values, mixed kinds or no value give string.
+    """
+    agg = _kind_counts(records, ["dataset"])
+    spark_type = _storage_type(F.col("field"), F.col("n_values"), F.col("n_int"), F.col("n_frac"),
+                               F.col("n_bool"), numeric_fields)
     return agg.select("dataset", F.col("field").alias("column_name"), spark_type.alias("spark_type"), "n_records")
 
 
+def schema_drift_by_day(records: DataFrame, numeric_fields=NUMERIC_FIELDS) -> DataFrame:
+    """Days on which a field's inferred storage type changes as slices accumulate.
+
+    Walking each dataset's slice dates in order, the type inferred from all
+    records up to and including a day is compared with the type up to the
+    day before; one row per change, with both types and the day's own
+    non-null value count. These are the days a loader that keeps stored
+    types (the incremental load) would have had to retype a column.
+
+    The type is a function of the kind counts, so records are counted once
+    per dataset, field and day (with a map-side combine) and the running
+    type comes from running sums over that small table; a field's window
+    holds one row per day, however many records a day has.
+    """
+    daily = _kind_counts(records, ["dataset", "slice_date"])
+    upto = Window.partitionBy("dataset", "field").orderBy("slice_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = daily.select(
+        "dataset", "field", "slice_date", "n_values",
+        *[F.sum(c).over(upto).alias(f"cum_{c}") for c in ("n_values", "n_int", "n_frac", "n_bool")],
+    )
+    typed = running.withColumn(
+        "new_type",
+        _storage_type(F.col("field"), F.col("cum_n_values"), F.col("cum_n_int"), F.col("cum_n_frac"),
+                      F.col("cum_n_bool"), numeric_fields),
+    )
+    before = Window.partitionBy("dataset", "field").orderBy("slice_date")
+    changes = typed.withColumn("previous_type", F.lag("new_type").over(before))
+    return changes.filter(F.col("previous_type") != F.col("new_type")).select(
+        "dataset", F.col("field").alias("column_name"), "slice_date", "previous_type", "new_type",
+        F.col("n_values").alias("day_values"),
+    )
+
+
 def schema_rows(schema: DataFrame) -> list[tuple[str, str, str]]:
     """The inferred schema as ``(dataset, column_name, spark_type)`` rows, size-checked."""
     rows = schema.select("dataset", "column_name", "spark_type").limit(MAX_INLINE_ROWS + 1).collect()

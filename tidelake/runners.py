@@ -136,6 +136,10 @@ def normalize_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return R.normalize_quotes(_records(spark, folder))
 
 
+def schema_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return R.schema_drift_by_day(_records(spark, folder))
+
+
 def field_kind_profile(spark: SparkSession, folder: str) -> DataFrame:
     return R.field_kind_profile(_records(spark, folder))
 
