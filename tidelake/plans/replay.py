@@ -70,26 +70,24 @@ def write_fetches(spark: SparkSession, log: FetchLog, fetches: DataFrame, lake_r
 
     Types come from the schema inferred over all complete fetches of the
     log, so every writer of a dataset stores the same column types. The
-    records of all complete fetches are written once, partitioned by
-    dataset and flagged where their fetch is chosen; the flag rides on the
-    light page table, so the payload shuffle is the one of the record join.
-    Each dataset's write then reads only its own partition.
+    inference is an aggregate over the parsed records (combined map-side,
+    one small row per dataset and field), so the whole log is read but
+    never copied. Only the chosen fetches' records are written, once,
+    partitioned by dataset; each dataset's typed write then reads only its
+    own partition.
     """
     complete = log.status.filter(F.col("state") == "complete").select(*FETCH)
-    chosen = fetches.select(*FETCH).distinct().withColumn("chosen", F.lit(True))
-    flagged = P.winning_pages(log.pages, complete).join(chosen, FETCH, "left").withColumn(
-        "chosen", F.coalesce("chosen", F.lit(False)))
-    records = P.records_of(log.page_log, flagged)
+    rows = R.schema_rows(R.infer_record_schema(log.records_of(complete)))
+    records = log.records_of(fetches.select(*FETCH).distinct())
     path = f"{log.work}/records"
     records.write.partitionBy("dataset").parquet(path)
     stored = spark.read.schema(records.schema).parquet(path)
-    rows = R.schema_rows(R.infer_record_schema(stored))
     jobs = []
     for dataset in catalog_names:
         fields = [(f, t) for ds, f, t in rows if ds == dataset]
         if fields:
             W.check_columns(dataset, [f for f, _ in fields])
-            mine = stored.filter((F.col("dataset") == dataset) & F.col("chosen"))
+            mine = stored.filter(F.col("dataset") == dataset)
             jobs.append((W.typed_table(mine, fields), dataset))
     W.write_concurrently(jobs, lake_root)
 
