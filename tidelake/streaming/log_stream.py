@@ -62,6 +62,8 @@ def read_log_stream(spark: SparkSession, path: str, glob: str | None = None,
 
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The table at ``path``, or None before its first write."""
+    if not is_directory(spark, path):
+        return None
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(path)
@@ -158,13 +160,10 @@ def _typed_fields(spark: SparkSession, lake_root: str, dataset: str,
                   inferred: list[tuple[str, str]]) -> list[tuple[str, str]]:
     """Field types for a dataset's next write: the stored table's types for
     columns it already has, the inferred types for new ones."""
-    try:
-        schema = spark.read.parquet(W.dataset_path(lake_root, dataset)).schema
-        stored = {f.name: f.dataType.simpleString() for f in schema.fields if f.name != "slice_date"}
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        stored = {}
+    table = _existing(spark, W.dataset_path(lake_root, dataset), None)
+    stored = {} if table is None else {
+        f.name: f.dataType.simpleString() for f in table.schema.fields if f.name != "slice_date"
+    }
     names = dict(inferred)
     for name, typ in stored.items():
         names.setdefault(name, typ)
