@@ -40,6 +40,10 @@ PERCENT = 80
 FREQUENT_SHARE = 0.001
 #: The n-grams of a slice of text are counted from so many sightings on.
 _LOCAL = 3
+#: Differences fall on segments at random, so of many signatures similar sets share far more than
+#: one: about two thirds. A set with at least ``MANY`` that shares less than one in ``LEAST_SHARED``
+#: is no candidate; the chance that this loses a link is below one in a billion.
+MANY, LEAST_SHARED = 64, 16
 #: N-grams in a block that is compared as a whole.
 BLOCK = 1 << 20
 #: Bits of the filters that tasks get: 4 MB, whatever the input. A full filter lets everything pass.
@@ -155,8 +159,12 @@ def _entries(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Iterator[
     for batch in batches:
         lists = batch.column("signatures")
         flat = pc.list_flatten(lists)
-        passing = pa.array(_passes(flat.to_numpy(zero_copy_only=False), shared))
-        rows = pc.list_parent_indices(lists).filter(passing)
+        passing = _passes(flat.to_numpy(zero_copy_only=False), shared)
+        rows = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        hits = np.bincount(rows[passing], minlength=len(sizes))
+        passing &= ((sizes < MANY) | (hits * LEAST_SHARED >= sizes))[rows]
+        rows, passing = pa.array(rows[passing]), pa.array(passing)
         yield pa.record_batch([flat.filter(passing), batch.column("set_key").take(rows)], ["signature", "set_key"])
 
 
@@ -210,21 +218,24 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": keys[keys != roots], "b": roots[keys != roots]})
 
 
-def _links(probes: DataFrame, blocks: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Compare each ``set_key`` of ``probes`` with the sets of its ``block``.
-
-    The probes of a block are split into chunks of a bounded size, each with a copy of the block.
-    """
-    probing = probes.join(shingles, "set_key")
-    load = probing.groupBy("block").agg(F.ceil(F.sum(F.octet_length("shingles")) / (8 * BLOCK)).cast("int").alias("chunks"))
-    asking = probing.join(load, "block").withColumn("chunk", F.pmod(F.xxhash64("set_key"), F.col("chunks")).cast("int"))
-    copies = blocks.join(load, "block", "left").join(shingles, "set_key")
-    copies = copies.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.coalesce("chunks", F.lit(1)) - 1)))
-    columns = ["block", "chunk", "set_key", "shingles"]
-    rows = copies.select(*columns, F.lit(False).alias("probing")).unionAll(asking.select(*columns, F.lit(True).alias("probing")))
+def _links(members: DataFrame, asking: DataFrame) -> DataFrame:
+    """Compare all sets of each block and chunk with the block's members."""
+    rows = members.withColumn("probing", F.lit(False)).unionByName(asking.withColumn("probing", F.lit(True)))
     return rows.groupBy("block", "chunk").applyInArrow(_compare, "a long, b long")
 
 
+def _passing(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(_passes(batch.column("place").to_numpy(zero_copy_only=False), wanted)))
+
+
+def _only(shingles: DataFrame, chosen: DataFrame, column: str) -> DataFrame:
+    """The rows of ``shingles`` whose ``column`` is in ``chosen``, and a few others, without a shuffle."""
+    place = F.xxhash64(column).alias("place")
+    rows = shingles.select("set_key", "block", "shingles", place)
+    return rows.mapInArrow(functools.partial(_passing, wanted=_bit_filter(chosen.select(place), "place")), rows.schema)
+
+
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` names their group in :func:`near_copy_groups`.
 
@@ -269,18 +280,20 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     hub = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("label"), F.lit(bins))).otherwise(F.xxhash64("label", F.lit(0).cast("long")))
     own = F.when(F.col("parts") == 1, F.col("hub")).otherwise(F.xxhash64("label", part.cast("long")))
     placed = labels.join(loads, "label").withColumn("hub", hub).withColumn("block", own)
-    placed = stored(placed.select("set_key", "doc_id", "block", "hub"), folder, "blocks")
+    placed = stored(placed.select("set_key", "doc_id", "block", "hub", "parts"), folder, "blocks")
 
     wanted = _bit_filter(placed.select(F.xxhash64("doc_id").alias("place")), "place")
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("place"))
     found = texts.mapInArrow(functools.partial(_chosen, wanted=wanted), "doc_id long, set_key long, shingles binary")
-    same = (found["set_key"] == placed["set_key"]) & found["doc_id"].eqNullSafe(placed["doc_id"])
-    shingles = found.join(placed, same, "left_semi").dropDuplicates(["set_key"]).select("set_key", "shingles")
-    shingles = stored(shingles, folder, "shingles")
-
-    blocks = placed.select("set_key", "block")
-    first = _links(placed.where("block <> hub").select("set_key", F.col("hub").alias("block")), blocks, shingles)
-    links = stored(first, folder, "first-links")
+    shingles = found.withColumnRenamed("doc_id", "id").join(placed, "set_key").where(F.col("id").eqNullSafe(F.col("doc_id")))
+    shingles = stored(shingles.select("set_key", "block", "hub", "parts", "shingles"), folder, "shingles")
+
+    # A label of several blocks: the others are compared with its hub, in chunks that each get a copy of it.
+    chunks = F.when((F.col("block") == F.col("hub")) & (F.col("parts") > 1), F.col("parts") - 1).otherwise(1)
+    members = shingles.select("block", F.explode(F.sequence(F.lit(1).cast("long"), chunks)).alias("chunk"), "set_key", "shingles")
+    asking = shingles.where("block <> hub").select(
+        F.col("hub").alias("block"), (F.pmod(F.xxhash64("set_key"), F.col("parts") - 1) + 1).alias("chunk"), "set_key", "shingles")
+    links = stored(_links(members, asking), folder, "first-links")
     groups = stored(connected_components(links), folder, "first-groups")
 
     # What shares a signature with sets of another block and another group is compared with that block too.
@@ -288,13 +301,18 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     grouped = placed.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("set_key", "block", "hub", root)
     rows = entries.select("signature", "set_key").join(grouped, "set_key")
     met = rows.groupBy("signature", "block").agg(F.min("root").alias("low"), F.max("root").alias("high")).withColumnRenamed("block", "other")
-    open_ = (F.col("other") != F.col("block")) & (F.col("other") != F.col("hub")) & ((F.col("low") != F.col("root")) | (F.col("high") != F.col("root")))
+    elsewhere = (F.col("other") != F.col("block")) & (F.col("other") != F.col("hub"))
+    apart = (F.col("low") != F.col("root")) | (F.col("high") != F.col("root"))
     mixed = met.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").select("signature")
-    probes = rows.join(mixed, "signature").join(met, "signature").where(open_).select("set_key", F.col("other").alias("block")).distinct()
+    probes = rows.join(mixed, "signature").join(met, "signature").where(elsewhere & apart).select("set_key", F.col("other").alias("block")).distinct()
     probes = stored(probes, folder, "probes")
     if not probes.isEmpty():
-        asked = blocks.join(probes.select("block").distinct(), "block", "left_semi")
-        more = stored(_links(probes, asked, shingles), folder, "more-links")
+        asked = probes.groupBy("block").agg(F.ceil(F.count("*") / 2000).alias("chunks"))
+        chunk = F.explode(F.sequence(F.lit(1).cast("long"), F.col("chunks"))).alias("chunk")
+        members = _only(shingles, asked, "block").join(asked, "block").select("block", chunk, "set_key", "shingles")
+        chunk = (F.pmod(F.xxhash64("set_key"), F.col("chunks")) + 1).alias("chunk")
+        asking = _only(shingles, probes, "set_key").select("set_key", "shingles").join(probes.join(asked, "block"), "set_key")
+        more = stored(_links(members, asking.select("block", chunk, "set_key", "shingles")), folder, "more-links")
         groups = stored(connected_components(links.unionAll(more)), folder, "groups")
 
     keyed = sets.select("doc_id", "n_shingles", "set_key")
