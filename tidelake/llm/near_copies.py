@@ -280,7 +280,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     hub = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("label"), F.lit(bins))).otherwise(F.xxhash64("label", F.lit(0).cast("long")))
     own = F.when(F.col("parts") == 1, F.col("hub")).otherwise(F.xxhash64("label", part.cast("long")))
     placed = labels.join(loads, "label").withColumn("hub", hub).withColumn("block", own)
-    placed = stored(placed.select("set_key", "doc_id", "block", "hub", "parts"), folder, "blocks")
+    placed = stored(placed.select("set_key", "doc_id", "n", "block", "hub", "parts"), folder, "blocks")
 
     wanted = _bit_filter(placed.select(F.xxhash64("doc_id").alias("place")), "place")
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("place"))
@@ -298,13 +298,16 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     # What shares a signature with sets of another block and another group is compared with that block too.
     root = F.coalesce("root", "set_key").alias("root")
-    grouped = placed.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("set_key", "block", "hub", root)
+    grouped = placed.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("set_key", "n", "block", "hub", root)
     rows = entries.select("signature", "set_key").join(grouped, "set_key")
     met = rows.groupBy("signature", "block").agg(F.min("root").alias("low"), F.max("root").alias("high")).withColumnRenamed("block", "other")
     elsewhere = (F.col("other") != F.col("block")) & (F.col("other") != F.col("hub"))
     apart = (F.col("low") != F.col("root")) | (F.col("high") != F.col("root"))
     mixed = met.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").select("signature")
-    probes = rows.join(mixed, "signature").join(met, "signature").where(elsewhere & apart).select("set_key", F.col("other").alias("block")).distinct()
+    # Sets that are similar share far more than a sixteenth of the signatures that one of them has.
+    enough = F.count("*") * 4 * LEAST_SHARED >= F.first("n")
+    probes = rows.join(mixed, "signature").join(met, "signature").where(elsewhere & apart)
+    probes = probes.groupBy("set_key", F.col("other").alias("block")).agg(enough.alias("enough")).where("enough").drop("enough")
     probes = stored(probes, folder, "probes")
     if not probes.isEmpty():
         asked = probes.groupBy("block").agg(F.ceil(F.count("*") / 2000).alias("chunks"))

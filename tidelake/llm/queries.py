@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm import exact_copies, near_copies, packing, quality_rules, secrets, token_files, toxicity
+from tidelake.llm import exact_copies, licenses, near_copies, packing, page_text, quality_rules, secrets, token_files, toxicity
+from tidelake.llm import piece_ids as pieces
 from tidelake.llm.storage import new_folder
 
 
@@ -95,3 +96,22 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_copies.near_copy_groups(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = page_text.with_main_text(_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice: its document, license, span and coverage."""
+    found = licenses.with_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.explode("licenses").alias("notice")).select("doc_id", "notice.*")
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document: their number, their checksum, and whether they give the text back."""
+    found = pieces.with_piece_ids(_table(spark, folder, "documents").select("doc_id", "text"), _tokenizer("piece_bpe_32k.model"))
+    same = F.coalesce(F.col("text"), F.lit("")) == F.col("decoded")
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"), same.alias("round_trip"))
