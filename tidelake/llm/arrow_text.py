@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that a task works on at once; a longer text forms a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: Makes word hashes the same in every process.
 _HASH_KEY = "0123456789123456"
@@ -32,6 +32,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        # Workers live on between tasks; what a batch took goes back to the system.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -26,7 +26,7 @@ _SIGNS = (" ", "\n", ",", ".")
 #: Chunks that the tokenizer gets in one call.
 _JOINED = 200
 #: Chunks whose ids a worker process remembers, and the most characters of such a chunk.
-CACHED_CHUNKS, CACHED_CHARS = 400_000, 40
+CACHED_CHUNKS, CACHED_CHARS = 200_000, 40
 
 
 @functools.cache

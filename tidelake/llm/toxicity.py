@@ -24,7 +24,7 @@ from tidelake.llm.arrow_text import split_words, text_slices
 from tidelake.llm.storage import new_folder, stored
 
 #: Labelled documents that the model is fitted on at most, chosen by a hash of their ids.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 6_000
 #: Stems are the first letters of a word, this many.
 STEMS = range(4, 11)
 #: A word or stem enters the model when its log-odds are so many standard errors above zero and it
