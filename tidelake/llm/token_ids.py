@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,11 @@ class ChunkEncoder:
         self.joined.add_special_tokens([_BOUNDARY])
         self.boundary = self.joined.token_to_id(_BOUNDARY)
         self.known: dict[str, bytes] = {}
+        # How the tokenizer hands plain English letters to its model, with and without a space before them.
+        normal = self.plain.normalizer.normalize_str if self.plain.normalizer else str
+        self.lower = normal("A") == "a"
+        self.space = self.plain.pre_tokenizer.pre_tokenize_str(normal(" a"))[0][0][:-1]
+        self.model = self.plain.model
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts, "")
@@ -87,7 +93,14 @@ class ChunkEncoder:
 
     def _ids_of(self, chunks: list[str]) -> list[bytes]:
         found = list(map(self.known.get, chunks))
-        new = [k for k, ids in enumerate(found) if ids is None]
+        missing, new = [k for k, ids in enumerate(found) if ids is None], []
+        for k in missing:
+            letters = chunks[k].removeprefix(" ")
+            if letters.isascii() and letters.isalpha():
+                word = (self.space if len(letters) < len(chunks[k]) else "") + (letters.lower() if self.lower else letters)
+                found[k] = array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+            else:
+                new.append(k)
         for first in range(0, len(new), _JOINED):
             some = new[first : first + _JOINED]
             text = _BOUNDARY.join([chunks[k] for k in some])
@@ -97,9 +110,9 @@ class ChunkEncoder:
             for k, end in zip(some, ends, strict=True):
                 found[k] = ids[start:end]
                 start = end + 4
-        if len(self.known) + len(new) > CACHED_CHUNKS:
+        if len(self.known) + len(missing) > CACHED_CHUNKS:
             # What this batch holds is likelier to come again than what it doesn't.
             self.known = {c: ids for c, ids in zip(chunks, found, strict=True) if c in self.known}
         room = CACHED_CHUNKS - len(self.known)
-        self.known.update((chunks[k], found[k]) for k in new[:room] if len(chunks[k]) <= CACHED_CHARS)
+        self.known.update((chunks[k], found[k]) for k in missing[:room] if len(chunks[k]) <= CACHED_CHARS)
         return found
