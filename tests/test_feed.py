@@ -57,3 +57,29 @@ def test_range_feed_requests_each_month_once(spark):
     rows = sorted((r.slice_date, r.params) for r in log.collect())
     assert rows == [(dt.date(2024, 2, 1), "from=20240201&to=20240229"),
                     (dt.date(2024, 3, 1), "from=20240301&to=20240331")]
+
+
+def test_long_chains_and_many_retries_are_followed_to_the_end(spark):
+    def long_chain(request, params, page_no, attempt):
+        if page_no == 3 and attempt < 9:
+            return 429, "{}", None, 1
+        cursor = f',"pagination_key":"k{page_no}"' if page_no < 1200 else ""
+        return 200, '{"data":[{"a":1}]' + cursor + "}", None, 1
+
+    requests = spark.createDataFrame([(1, "daily_quotes", dt.date(2024, 1, 5), "/x", "")],
+                                     "run_id bigint, dataset string, slice_date date, endpoint string, params string")
+    log = feed.scan_paged_feed(requests, long_chain, retry_wait_s=0, page_pause_s=0).persist()
+    assert log.count() == log.select("attempt_id").distinct().count() == 1201 + 8
+    assert pages.slice_status(log).first().state == "complete"
+
+
+def test_snapshot_records_reach_every_requested_day(spark):
+    def snapshot(request, params, page_no, attempt):
+        return 200, '{"data":[{"Code":"1"},{"Code":"2"}]}', None, 1
+
+    days = [dt.date(2024, 1, d) for d in (4, 5, 8)]
+    requests = spark.createDataFrame([(1, "equities_master", d, "/x", "") for d in days],
+                                     "run_id bigint, dataset string, slice_date date, endpoint string, params string")
+    log = feed.scan_snapshot_feed(requests, snapshot, retry_wait_s=0, page_pause_s=0)
+    found = pages.explode_records(log).groupBy("slice_date").count().collect()
+    assert {r.slice_date: r["count"] for r in found} == dict.fromkeys(days, 2)

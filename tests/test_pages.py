@@ -156,3 +156,10 @@ def test_first_page_view(spark):
            for r in pages.scan_first_page(log_df(spark, rows)).collect()}
     assert got[1] == (200, 1, True, "truncated")
     assert got[2] == (200, 1, False, "complete")
+
+
+def test_text_after_the_json_makes_a_page_malformed(spark):
+    bodies = ['{"data":[{"a":1}]}', '{"data":[{"a":1}]}\n ', '{"data":[{"a":1}]}<html>', '{"data":[]} {"data":[]}', '{"data":[]},{}']
+    log = log_df(spark, [attempt(k, 0, 200, b, run_id=k) for k, b in enumerate(bodies)])
+    states = {r.run_id: r.state for r in pages.slice_status(log).collect()}
+    assert [states[k] in ("complete", "empty") for k in range(5)] == [True, True, False, False, False]

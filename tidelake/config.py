@@ -15,7 +15,7 @@ NUMERIC_FIELDS = (
 
 # A decimal number written as text: optional sign, digits with an optional
 # point (or a leading point), optional exponent. Anything else is junk.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Text values that a normalized string column stores as ''.
 BLANK_TOKENS = ("None",)

@@ -23,7 +23,10 @@ FETCH = list(FETCH_KEY)
 
 
 def _body_facts(body: Column) -> dict[str, Column]:
-    v = F.try_parse_json(body)
+    # Parsed as the only item of a list, so that nothing may follow the value.
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    ends = F.coalesce(body.rlike(r"\}\s*\z"), F.lit(False)) & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    v = F.when(ends, F.try_variant_get(alone, "$[0]", "variant"))
     is_object = F.coalesce(body.rlike(r"^\s*\{"), F.lit(False)) & v.isNotNull()
     data_value = F.try_variant_get(v, "$.data", "variant")
     data_array = F.try_variant_get(v, "$.data", "array<variant>")

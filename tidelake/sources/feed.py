@@ -18,12 +18,13 @@ no response came.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import itertools
 import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-import zlib
 from collections.abc import Callable, Iterator
 
 import sys
@@ -60,19 +61,19 @@ def page_params(base: str, cursor: str | None) -> str:
 
 
 def attempt_id(run_id: int, dataset: str, slice_date, page_no: int, attempt: int) -> int:
-    """A stable id for an attempt, from its coordinates."""
+    """A stable 64-bit id for an attempt, from its coordinates."""
     text = f"{run_id}|{dataset}|{slice_date}|{page_no}|{attempt}".encode()
-    return (zlib.crc32(text) << 20) ^ (page_no << 8) ^ attempt
+    return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "big", signed=True)
 
 
-def fetch_slice(request: dict, transport: Transport, max_pages: int, max_attempts: int,
+def fetch_slice(request: dict, transport: Transport, max_pages: int | None, max_attempts: int | None,
                 retry_wait_s: float, page_pause_s: float, now=None) -> Iterator[dict]:
     """All attempts of one slice, in order."""
     now = now or (lambda: dt.datetime.now(dt.timezone.utc))
     cursor, seen = None, set()
-    for page_no in range(max_pages):
+    for page_no in itertools.count() if max_pages is None else range(max_pages):
         params = page_params(request.get("params") or "", cursor)
-        for attempt in range(1, max_attempts + 1):
+        for attempt in itertools.count(1) if max_attempts is None else range(1, max_attempts + 1):
             requested_at = now()
             status, body, error, elapsed_ms = transport(request, params, page_no, attempt)
             yield {
@@ -108,14 +109,14 @@ def _ship_by_value(transport: Transport) -> None:
 
 
 def scan_paged_feed(requests: DataFrame, transport: Transport, lanes: int | None = None,
-                    max_pages: int = 1000, max_attempts: int = 5, retry_wait_s: float = 10.0,
+                    max_pages: int | None = None, max_attempts: int | None = None, retry_wait_s: float = 10.0,
                     page_pause_s: float = 1.0) -> DataFrame:
     """Fetch every requested slice and return the fetch log of all attempts.
 
     ``requests`` needs ``run_id, dataset, slice_date, endpoint, params``;
-    other columns are passed to the transport. Attempts per page and pages
-    per slice are bounded, and a repeating cursor ends the slice, so no
-    request loops forever. With ``lanes`` concurrent tasks and an upstream
+    other columns are passed to the transport. A slice ends with a page
+    without a cursor, a failed page or a repeated cursor; a 429 answer is tried
+    again. ``max_pages`` and ``max_attempts`` set limits where a caller wants them. With ``lanes`` concurrent tasks and an upstream
     limit of R requests a minute, pause each lane at least ``lanes * 60 / R``
     seconds between requests.
     """
@@ -126,9 +127,8 @@ def scan_paged_feed(requests: DataFrame, transport: Transport, lanes: int | None
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for request in batch.to_dict("records"):
-                rows = list(fetch_slice(request, transport, max_pages, max_attempts, retry_wait_s, page_pause_s))
-                if rows:
-                    yield pd.DataFrame(rows, columns=PAGE_LOG_SCHEMA.fieldNames())
+                for row in fetch_slice(request, transport, max_pages, max_attempts, retry_wait_s, page_pause_s):
+                    yield pd.DataFrame([row], columns=PAGE_LOG_SCHEMA.fieldNames())
 
     return requests.mapInPandas(run, PAGE_LOG_SCHEMA)
 
@@ -138,7 +138,9 @@ def scan_snapshot_feed(requests: DataFrame, transport: Transport, **options) ->
     once = requests.dropDuplicates(["run_id", "dataset"])
     log = scan_paged_feed(once, transport, **options)
     days = requests.select("run_id", "dataset", F.col("slice_date").alias("_day"))
-    return log.join(days, ["run_id", "dataset"]).withColumn("slice_date", F.col("_day")).drop("_day")
+    filed = log.join(days.distinct(), ["run_id", "dataset"]).withColumn("slice_date", F.col("_day")).drop("_day")
+    # Every day's copy of an attempt is an attempt of its own.
+    return filed.withColumn("attempt_id", F.xxhash64("attempt_id", "slice_date")).select(PAGE_LOG_SCHEMA.fieldNames())
 
 
 def scan_range_feed(requests: DataFrame, transport: Transport, **options) -> DataFrame:

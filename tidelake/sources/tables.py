@@ -75,22 +75,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    A large log spans many files and splits on its own, and is returned as
-    it is; a log stored as one small file would otherwise be parsed by a
-    single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def page_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The fetch log; bodies are the bulk of the data, so small scans are spread over all cores."""
-    return spread(read_table(spark, folder, "page_log"))
+    """The fetch log; its file splits decide how many tasks read it."""
+    return read_table(spark, folder, "page_log")
 
 
 def load_runs(spark: SparkSession, folder: str) -> DataFrame:

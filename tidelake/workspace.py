@@ -24,6 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local["):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tidelake-checkpoints-")
         spark.conf.set(_CHECKPOINT_KEY, root)
