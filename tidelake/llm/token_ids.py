@@ -44,12 +44,13 @@ def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     return _encoder(path).encode(texts)
 
 
-def _with_cuts(texts: pa.Array) -> pa.Array:
+def _with_cuts(texts: pa.Array, spaces: bool) -> pa.Array:
+    """``texts`` with a sign at each cut; without ``spaces`` it takes the place of the white space there."""
     runs = pc.match_substring_regex(texts, _RUNS)
     cut = texts
     for sign in _SIGNS:
-        cut = pc.replace_substring(cut, sign, _CUT + sign)
-    others = pc.replace_substring_regex(texts.filter(runs), rf"([{_SPACES}]+)", rf"{_CUT}\1")
+        cut = pc.replace_substring(cut, sign, _CUT + sign if spaces or not sign.isspace() else _CUT)
+    others = pc.replace_substring_regex(texts.filter(runs), rf"([{_SPACES}]+)", rf"{_CUT}\1" if spaces else _CUT)
     return pc.replace_with_mask(cut, runs, others)
 
 
@@ -78,7 +79,7 @@ class ChunkEncoder:
         if any(pc.any(pc.match_substring(texts, s)).as_py() for s in self.set_apart):
             each = [self._whole(t) for t in texts.to_pylist()]
             return np.frombuffer(b"".join(each), np.uint32), np.array([len(x) // 4 for x in each], np.int64)
-        lists = pc.split_pattern(_with_cuts(texts), _CUT)
+        lists = pc.split_pattern(_with_cuts(texts, bool(self.space)), _CUT)
         coded = pc.list_flatten(lists).dictionary_encode()
         by_chunk = pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
         _, offsets, ids = by_chunk.buffers()
