@@ -21,14 +21,13 @@ import datetime as dt
 import hashlib
 import itertools
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
-import sys
-
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
