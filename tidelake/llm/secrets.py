@@ -3,13 +3,15 @@
 Three patterns find assigned passwords and tokens, access keys and long hexadecimal
 strings. Every other long run of key characters is a candidate: a window slides over it,
 counts of the characters in the window are updated by the one that enters and the one that
-leaves, and their Shannon entropy, taken over the character class the candidate is written
-in, tells random keys from words. Known harmless forms are on an allow-list.
+leaves, and their Shannon entropy tells random keys from words. How much is random depends on
+the alphabet that the candidate is written in. Known harmless forms are on an allow-list. A
+candidate with a random window is a secret as a whole.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import re
 from collections.abc import Iterable, Iterator
@@ -25,42 +27,64 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 LEAST_ASSIGNED = 6
 KINDS = ("assign", "access", "hex", "entropy")
 
-#: Character classes with the entropy in bits from which a window counts as random.
+#: Alphabets with the entropy in bits from which a window counts as random. Of random strings of
+#: each alphabet, 99 in 100 have that much in every window; digits or letters of one case alone never count.
 CLASSES = (
     (re.compile(r"[0-9]+"), None),
-    (re.compile(r"[0-9a-fA-F]+"), 3.0),
+    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 2.87),
     (re.compile(r"[a-z]+|[A-Z]+|[A-Z]?[a-z]+"), None),
-    (re.compile(r"[A-Za-z0-9+/_=-]+"), 4.0),
+    (re.compile(r"[a-z0-9/_=+-]+|[A-Z0-9/_=+-]+"), 3.34),
+    (re.compile(r"[A-Za-z0-9/_=+-]+"), 3.64),
 )
 WINDOW = 20
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: A word or several written together with capitals, a short number behind them or alone, or capitals.
+_WORD = r"(?:[A-Z]?[a-z]++(?:[A-Z][a-z]++)*+[0-9]{0,4}+|[A-Z]++|[0-9]{1,4}+)"
 #: Candidates that are no secrets: identifiers in the 8-4-4-4-12 form, dates and numbers with signs,
 #: words joined by signs, and repeated signs.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9/_=+-]+|[/_=+-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})([/_=+-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[/_=+-]*"
-)
+ALLOWED = re.compile(rf"[0-9a-fA-F]{{8}}(-[0-9a-fA-F]{{4}}){{3}}-[0-9a-fA-F]{{12}}|[0-9/_=+-]+|[/_=+-]*(?:{_WORD}(?:[/_=+-]+{_WORD})*)?[/_=+-]*")
+#: Two or more words joined by signs, as in paths and titles; they don't count as part of a key.
+_PHRASE = re.compile(rf"(?<![A-Za-z0-9]){_WORD}(?:[/_=+-]++{_WORD}(?![A-Za-z0-9]))++")
 
 _LOG = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
 
 
-def random_span(candidate: str) -> tuple[int, int] | None:
-    """From the first to the last window of ``candidate`` whose entropy its character class calls random."""
-    least = next((bits for form, bits in CLASSES if form.fullmatch(candidate)), None)
-    if least is None or len(candidate) < WINDOW or ALLOWED.fullmatch(candidate):
-        return None
+def _has_random_window(part: str) -> bool:
+    least = next((bits for form, bits in CLASSES if form.fullmatch(part)), None)
+    if least is None or len(part) < WINDOW:
+        return False
     counts: dict[str, int] = {}
-    total, first, last = 0.0, None, 0
-    for end, sign in enumerate(candidate, 1):
+    total = 0.0
+    for end, sign in enumerate(part, 1):
         n = counts.get(sign, 0)
         counts[sign] = n + 1
-        total += _LOG[min(n + 1, WINDOW)] - _LOG[n]
+        total += _LOG[n + 1] - _LOG[n]
         if end >= WINDOW:
             if math.log2(WINDOW) - total / WINDOW >= least:
-                first, last = end - WINDOW if first is None else first, end
-            gone = candidate[end - WINDOW]
+                return True
+            gone = part[end - WINDOW]
             total += _LOG[counts[gone] - 1] - _LOG[counts[gone]]
             counts[gone] -= 1
-    return None if first is None else (first, last)
+    return False
+
+
+def is_random(candidate: str) -> bool:
+    """Whether ``candidate`` holds a window that is random for its alphabet, apart from harmless forms."""
+    return not ALLOWED.fullmatch(candidate) and any(map(_has_random_window, _PHRASE.split(candidate)))
+
+
+def _random_rests(candidate: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The random parts of ``candidate`` between the ordered spans in ``taken``.
+
+    A part shorter than a window is judged together with the characters around it.
+    """
+    at = 0
+    for start, end in [*taken, (len(candidate), len(candidate))]:
+        if at < start and not ALLOWED.fullmatch(candidate, at, start):
+            around = (at, start) if start - at >= WINDOW else (max(start - WINDOW, 0), at + WINDOW)
+            if is_random(candidate[slice(*around)]):
+                yield at, start
+        at = max(at, end)
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -72,11 +96,17 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
+    by_form, passed = sorted(spans), 0
     for m in _CANDIDATE.finditer(text):
-        spans += [(m.start() + x.start(), 2, m.start() + x.end()) for x in HEXADECIMAL.finditer(m[0])]
-        taken = any(start < m.end() and end > m.start() for start, _, end in spans)
-        if not taken and (found := random_span(m[0])):
-            spans.append((m.start() + found[0], 3, m.start() + found[1]))
+        first, last = m.span()
+        taken = [(x.start(), x.end()) for x in HEXADECIMAL.finditer(m[0])]
+        spans += [(first + start, 2, first + end) for start, end in taken]
+        while passed < len(by_form) and by_form[passed][2] <= first:
+            passed += 1
+        for start, _, end in itertools.takewhile(lambda span: span[0] < last, itertools.islice(by_form, passed, None)):
+            if end > first:
+                taken.append((max(start - first, 0), min(end, last) - first))
+        spans += [(first + start, 3, first + end) for start, end in _random_rests(m[0], sorted(taken))]
     return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
 
