@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.llm.storage import new_folder, stored
+
 SPACE = r"[\x20\x09-\x0D]+"
 #: Signs that hardly stand in prose.
 SYMBOLS = "[#*$%&|<>]"
@@ -20,9 +22,8 @@ CLASSES = {"capital": r"\p{Lu}", "digit": r"\p{N}", "sentence": r"[.,;:!?'\"()\-
 
 #: Texts with fewer words fail, as do those with more than this percentage of words in repeated windows.
 LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW = 20, 30, 8
-#: A language has a reference if it holds this share of all words, and a word is common in it
-#: from this share of its words. Together they bound the references to 20,000 words.
-LEAST_LANGUAGE_SHARE, LEAST_WORD_SHARE = 0.01, 0.005
+#: A word is common from this share of its language's words, so a language has at most 200 of them.
+LEAST_WORD_SHARE = 0.005
 #: Texts with fewer words are not compared with the reference of their language.
 LEAST_COMPARED_CHARACTERS, LEAST_COMPARED_WORDS = 100, 50
 #: Distances from 0 to 1 above which a text is rejected.
@@ -42,29 +43,28 @@ def _class_counts(text: Column, n_chars: Column) -> Column:
 def language_references(docs: DataFrame) -> DataFrame:
     """For each language: the shares of its character classes, its common words and their shares.
 
-    Counts cover every word of ``docs``. Documents without a language form one of their own.
+    Counts cover every word of ``docs``, and each language's depend on its own documents only.
+    Documents without a language form one of their own. The result is stored, so Spark knows its
+    size and sends it to all tasks only if it is small.
     """
+    folder = new_folder(docs.sparkSession, "language-references")
     text = F.coalesce("text", F.lit(""))
     language = F.coalesce("lang", F.lit("")).alias("lang")
     plain = docs.select(language, text.alias("text"))
-    counted = plain.select("lang", _class_counts(F.col("text"), F.length(F.regexp_replace("text", SPACE, ""))).alias("n"))
+    counted = plain.select("lang", F.size(_words(F.col("text"))).alias("words"), _class_counts(F.col("text"), F.length(F.regexp_replace("text", SPACE, ""))).alias("n"))
     size = len(CLASSES) + 1
-    sums = counted.groupBy("lang").agg(*(F.sum(F.col("n")[k]).alias(f"n{k}") for k in range(size)))
+    sums = counted.groupBy("lang").agg(F.sum("words").alias("total"), *(F.sum(F.col("n")[k]).alias(f"n{k}") for k in range(size)))
     total = sum((F.col(f"n{k}") for k in range(1, size)), F.col("n0"))
-    classes = sums.select("lang", F.array(*(F.col(f"n{k}") / F.greatest(total, F.lit(1.0)) for k in range(size))).alias("class_shares"))
+    shares = F.array(*(F.col(f"n{k}") / F.greatest(total, F.lit(1.0)) for k in range(size)))
+    classes = stored(sums.select("lang", "total", shares.alias("class_shares")), folder, "classes")
 
     words = plain.select("lang", F.explode(F.split("text", SPACE)).alias("word")).where("word <> ''")
-    counts = words.groupBy("lang", "word").count()
-    # One pass over the words: each language's total comes with its most frequent ones.
-    by_language = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    everything = by_language.agg(F.sum("total").alias("all")).first()["all"] or 0
-    known = by_language.where(F.col("total") >= LEAST_LANGUAGE_SHARE * everything)
-    # At most one row for each percent of all words.
-    common = counts.join(F.broadcast(known), "lang").where(F.col("count") >= LEAST_WORD_SHARE * F.col("total"))
+    counts = words.groupBy("lang", "word").count().where(F.col("word").rlike(r"\p{L}"))
+    common = counts.join(classes.select("lang", "total"), "lang").where(F.col("count") >= LEAST_WORD_SHARE * F.col("total"))
     common = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", (F.col("count") / F.col("total")).alias("share")))).alias("common"))
-    return known.select("lang").join(common, "lang", "left").join(classes, "lang").select(
+    return stored(classes.join(common, "lang", "left").select(
         "lang", "class_shares", F.coalesce(F.col("common.word"), F.array().cast("array<string>")).alias("common_words"),
-        F.coalesce(F.col("common.share"), F.array().cast("array<double>")).alias("common_shares"))
+        F.coalesce(F.col("common.share"), F.array().cast("array<double>")).alias("common_shares")), folder, "references")
 
 
 def js_distance(p: Column, q: Column) -> Column:
@@ -103,8 +103,8 @@ def with_quality(docs: DataFrame, references: DataFrame) -> DataFrame:
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed``, ``character_distance``, ``word_distance`` and ``kept``; columns of these
     names are replaced. A null text counts as empty and fails. The distances are null where a text
-    is too short to compare or its language has no reference, and such a text is kept unless
-    ``base_failed``.
+    is too short to compare or its language has too few common words, and such a text is kept
+    unless ``base_failed``.
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "character_distance", "word_distance", "kept"]
     docs = docs.drop(*added)
@@ -120,8 +120,7 @@ def with_quality(docs: DataFrame, references: DataFrame) -> DataFrame:
         "_spaced": F.concat(F.lit(" "), F.array_join("_words", "  "), F.lit(" ")),
     })
     few = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    # At most 100 languages with 200 words each.
-    compared = counted.withColumn("base_failed", few).join(F.broadcast(references.withColumnRenamed("lang", "_lang")), "_lang", "left")
+    compared = counted.withColumn("base_failed", few).join(references.withColumnRenamed("lang", "_lang"), "_lang", "left")
 
     def share(word):
         found = F.octet_length("_spaced") - F.octet_length(F.replace("_spaced", F.concat(F.lit(" "), word, F.lit(" ")), F.lit("")))
