@@ -1,14 +1,16 @@
 """Quality rules: repetition and length, and how far a text is from its language.
 
 Two histograms describe a text: what share of its letters and signs falls into each character
-class, and how often it uses the words that are common in its language. The same histograms over
-all documents of a language are that language's reference. A text that is long enough and whose
+class, and how its uses of the words that are common in its language divide among them. The same
+histograms over all documents of a language are that language's reference. A text that is long enough and whose
 Jensen-Shannon distance from its reference is high is rejected. Everything runs as
 expressions inside Spark.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,11 @@ CLASSES = {"capital": r"\p{Lu}", "digit": r"\p{N}", "sentence": r"[.,;:!?'\"()\-
 LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW = 20, 30, 8
 #: A word is common from this share of its language's words, so a language has at most 200 of them.
 LEAST_WORD_SHARE = 0.005
-#: Texts with fewer words are not compared with the reference of their language.
-LEAST_COMPARED_CHARACTERS, LEAST_COMPARED_WORDS = 100, 50
-#: Distances from 0 to 1 above which a text is rejected.
-MOST_CHARACTER_DISTANCE, MOST_WORD_DISTANCE = 0.35, 0.45
+#: Texts with fewer words are not compared with the reference of their language, nor are those in
+#: which fewer common words are to be expected.
+LEAST_COMPARED_CHARACTERS, LEAST_COMPARED_WORDS, LEAST_EXPECTED = 100, 50, 5
+#: Distances from 0 to 1 above which a text is rejected; :func:`_most_word_distance` adds to the second for short texts.
+MOST_CHARACTER_DISTANCE, MOST_WORD_DISTANCE = 0.35, 0.3
 
 
 def _words(text: Column) -> Column:
@@ -77,9 +80,30 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda x, y: x + y) / 2))
 
 
-def _with_rest(shares: Column) -> Column:
-    """``shares`` and what they leave of 1."""
-    return F.concat(shares, F.array(F.greatest(F.lit(0.0), 1 - F.aggregate(shares, F.lit(0.0), lambda x, y: x + y))))
+def _sum(shares: Column) -> Column:
+    return F.aggregate(shares, F.lit(0.0), lambda x, y: x + y)
+
+
+def _scaled(shares: Column) -> Column:
+    """``shares`` with a sum of 1, or all 0. The sum is a lambda's variable so that it is taken once."""
+    return F.transform(F.array(_sum(shares)), lambda total: F.transform(shares, lambda x: x / F.greatest(total, F.lit(1e-12))))[0]
+
+
+def _word_distance(own: Column, reference: Column) -> Column:
+    """The distance between the divisions of two texts' common words, 1 if the first has none.
+
+    The other words are left out: they are most of any text and would hide that the common ones are missing.
+    """
+    return F.when(_sum(own) > 0, js_distance(_scaled(own), _scaled(reference))).when(own.isNotNull(), 1.0)
+
+
+def _most_word_distance(expected: Column, n_common: Column) -> Column:
+    """The limit for a text in which ``expected`` uses of ``n_common`` common words are to be expected.
+
+    Chance alone gives a sample of n from k words a squared distance of about (k - 1) / (8 n ln 2);
+    twice that is allowed on top of :data:`MOST_WORD_DISTANCE`, but never so much that a text without common words passes.
+    """
+    return F.least(F.sqrt(MOST_WORD_DISTANCE**2 + (n_common - 1) / (4 * math.log(2) * F.greatest(expected, F.lit(1.0)))), F.lit(0.99))
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
@@ -121,6 +145,7 @@ def with_quality(docs: DataFrame, references: DataFrame) -> DataFrame:
     })
     few = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     compared = counted.withColumn("base_failed", few).join(references.withColumnRenamed("lang", "_lang"), "_lang", "left")
+    compared = compared.withColumn("_expected", F.col("n_words") * _sum(F.col("common_shares")))
 
     def share(word):
         found = F.octet_length("_spaced") - F.octet_length(F.replace("_spaced", F.concat(F.lit(" "), word, F.lit(" ")), F.lit("")))
@@ -129,11 +154,11 @@ def with_quality(docs: DataFrame, references: DataFrame) -> DataFrame:
     own_classes = F.transform(_class_counts(F.col("_text"), F.col("word_chars")), lambda n: n / F.col("word_chars"))
     shares = compared.withColumns({
         "_classes": F.when((F.col("word_chars") >= LEAST_COMPARED_CHARACTERS) & F.col("class_shares").isNotNull(), own_classes),
-        "_common": F.when((F.col("n_words") >= LEAST_COMPARED_WORDS) & (F.size("common_words") > 0), F.transform("common_words", share)),
+        "_common": F.when((F.col("n_words") >= LEAST_COMPARED_WORDS) & (F.col("_expected") >= LEAST_EXPECTED), F.transform("common_words", share)),
     })
     measured = shares.withColumns({
         "character_distance": js_distance(F.col("_classes"), F.col("class_shares")),
-        "word_distance": js_distance(_with_rest(F.col("_common")), _with_rest(F.col("common_shares"))),
+        "word_distance": _word_distance(F.col("_common"), F.col("common_shares")),
     })
-    near = F.coalesce(F.col("character_distance") <= MOST_CHARACTER_DISTANCE, F.lit(True)) & F.coalesce(F.col("word_distance") <= MOST_WORD_DISTANCE, F.lit(True))
+    near = F.coalesce(F.col("character_distance") <= MOST_CHARACTER_DISTANCE, F.lit(True)) & F.coalesce(F.col("word_distance") <= _most_word_distance(F.col("_expected"), F.size("common_words")), F.lit(True))
     return measured.withColumn("kept", ~F.col("base_failed") & near).select(*docs.columns, *added)
