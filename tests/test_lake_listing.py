@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tidelake.plans import lake_tables as LT
 from tidelake.sources import lake_listing as L
 
 CATALOG = [("daily_quotes", 2, "/bars", "dated", "day", 0.5, "daily"),
@@ -66,3 +67,21 @@ def test_live_lake_listing(spark, scratch):
     inv = L.lake_inventory_of(spark, scratch, catalog).collect()
     assert [(r.dataset, r.slice_date, r.n_files) for r in inv] == [("daily_quotes", dt.date(2024, 1, 5), 1)]
     assert L.list_lake(spark, f"{scratch}/missing").count() == 0
+
+
+def test_range_rows_come_from_one_layout_and_are_typed(spark):
+    old = f"{B}/raw/daily_quotes/2024/01/daily_quotes_202401%s.parquet"
+    new = f"{B}/raw/dataset=daily_quotes/slice_date=2024-01-%s/part-00000-a.parquet"
+    rows = spark.createDataFrame([
+        (old % "05", '{"Code":"old","N":1,"O":1}'), (new % "05", '{"Code":"new","N":1,"O":2.5,"o":9}'),
+        (new % "05", '{"Code":"new","N":1,"O":2.5,"o":9}'), (old % "08", '{"Code":null,"N":1.5,"O":" 3 "}'),
+        (old % "09", "[1]"), (old % "10", '{"Code":"late"}'), (f"{B}/tmp/daily_quotes_20240105.parquet", "{}"),
+    ], "path string, record string")
+    _, catalog = _frames(spark, [("x", 1)])
+
+    def day(d):
+        return dt.date(2024, 1, d)
+
+    found = LT.range_rows(rows, catalog, "daily_quotes", day(5), day(9), {"Code": "string", "N": "bigint", "O": "double"})
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[0]) == [
+        (day(5), "new", 1, 2.5), (day(5), "new", 1, 2.5), (day(8), "", None, 3.0), (day(9), "", None, None)]

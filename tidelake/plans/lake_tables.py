@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake import workspace
+from tidelake.functions import json_values as J
 from tidelake.operators import pages as P
 from tidelake.operators import records as R
 from tidelake.sinks import lake_writer as W
@@ -65,6 +66,29 @@ def plan_lake_range(listing: DataFrame, catalog: DataFrame, dataset: str, start:
     return partitioned.unionByName(legacy).select("dataset", "slice_date", "layout", "path", "length")
 
 
+def _whole_number(v: Column) -> Column:
+    """A variant value as bigint if it is a number without a fraction, else null."""
+    t = J.variant_type(v)
+    is_number = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+    return F.when(is_number & (J.as_double(v) == J.as_long(v)), J.as_long(v))
+
+
+def range_rows(rows: DataFrame, catalog: DataFrame, dataset: str, start: dt.date, end: dt.date,
+               fields: dict[str, str]) -> DataFrame:
+    """Typed rows of ``dataset`` for slices between ``start`` and ``end``, from the lake's rows as a table.
+
+    ``rows`` needs ``path``, the object that holds the row, and ``record``, the row as JSON.
+    ``fields`` gives each column's type: ``string``, ``bigint`` or ``double``. Only the records of
+    slices in range are parsed. One that isn't an object gives empty texts and nulls.
+    """
+    mine = rows.filter(F.col("path").contains(dataset)).select("path", "record")
+    listing = mine.select("path").distinct().withColumn("length", F.lit(1).cast("bigint"))
+    plan = plan_lake_range(listing, catalog, dataset, start, end).select("path", "slice_date")
+    readers = {"string": J.normalized_text, "bigint": _whole_number, "double": J.coerce_number}
+    parsed = mine.join(plan, "path").select("slice_date", J.object_fields(F.try_parse_json("record")).alias("_m"))
+    return parsed.select("slice_date", *(readers[kind](F.col("_m")[name]).alias(name) for name, kind in fields.items()))
+
+
 def read_lake_range(spark: SparkSession, root: str, dataset: str, start: dt.date, end: dt.date,
                     catalog: DataFrame) -> DataFrame:
     """Rows of ``dataset`` for slices between ``start`` and ``end`` from a live lake.

@@ -309,11 +309,15 @@ def normalize_all_datasets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # The range read back by the registered lake range query.
-RANGE_DATASET = "daily_quotes"
-RANGE_START = datetime.date(2024, 1, 1)
-RANGE_END = datetime.date(2024, 12, 31)
+RANGE_DATASET = "options_225"
+RANGE_START = datetime.date(2016, 1, 1)
+RANGE_END = datetime.date(2024, 6, 30)
+RANGE_FIELDS = {
+    "Date": "string", "Code": "string", "ContractMonth": "string", "PutCall": "bigint",
+    **dict.fromkeys(("StrikePrice", "O", "H", "L", "C", "Vo", "OpenInterest", "ImpliedVolatility"), "double"),
+}
 
 
 def read_lake_range(spark: SparkSession, folder: str) -> DataFrame:
-    return LT.plan_lake_range(tables.lake_files(spark, folder), tables.feed_catalog(spark, folder),
-                              RANGE_DATASET, RANGE_START, RANGE_END)
+    return LT.range_rows(tables.read_table(spark, folder, "lake_rows"), tables.feed_catalog(spark, folder),
+                         RANGE_DATASET, RANGE_START, RANGE_END, RANGE_FIELDS)
