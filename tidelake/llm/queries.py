@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm import exact_copies, licenses, near_copies, packing, page_text, quality_rules, secrets, token_files, toxicity
+from tidelake.llm import exact_copies, licenses, line_copies, near_copies, packing, page_text, phrases, quality_rules, secrets, token_files, toxicity
 from tidelake.llm import piece_ids as pieces
 from tidelake.llm.storage import new_folder
 
@@ -115,3 +115,14 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     found = pieces.with_piece_ids(_table(spark, folder, "documents").select("doc_id", "text"), _tokenizer("piece_bpe_32k.model"))
     same = F.coalesce(F.col("text"), F.lit("")) == F.col("decoded")
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"), same.alias("round_trip"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return phrases.top_phrases(_table(spark, folder, "documents"))
+
+
+def unshared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines every document has and loses to others, and a checksum of the text that stays."""
+    kept = line_copies.drop_shared_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
