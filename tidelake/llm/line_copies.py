@@ -22,7 +22,9 @@ from tidelake.llm.storage import new_folder, stored
 
 def line_key(line: Column) -> Column:
     """A line without ASCII white space at its ends and with A-Z lower-cased."""
-    return F.translate(F.regexp_replace(line, r"^[ \t-\r]+|[ \t-\r]+\z", ""), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    line = F.btrim(line, F.lit(" \t\n\v\f\r"))
+    ascii_only = F.octet_length(line) == F.char_length(line)
+    return F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
 
 
 def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
