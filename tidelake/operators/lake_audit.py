@@ -18,6 +18,7 @@ from tidelake.functions import dates as D
 from tidelake.functions import json_values as J
 from tidelake.operators import pages as P
 from tidelake.operators import slices as S
+from tidelake.sources import lake_listing as L
 
 FETCH = list(FETCH_KEY)
 SLICE = ["dataset", "slice_date"]
@@ -113,6 +114,22 @@ def calendar_records(page_log: DataFrame, dataset: str = CALENDAR_DATASET) -> Da
     return P.records_of(cal, P.winning_pages(pages, chosen))
 
 
+def lake_vs_log_rows(rows: DataFrame, status: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Stored rows of each slice, by layout and writing run, against the rows that the run's fetch brought.
+
+    ``rows`` needs ``path``, the object that holds the row, and ``run_id``, the run that wrote it, where that is known.
+    Rows are counted by object before paths are read. A fetch the log doesn't know leaves nulls.
+    """
+    objects = rows.groupBy("path", "run_id").agg(F.count("*").alias("n"))
+    slices = L.classify_paths(objects.select("path", F.lit(1).alias("length")).distinct(), catalog).filter(F.col("reason").isNull())
+    stored = objects.join(slices.select("path", "dataset", "slice_date", "layout"), "path")
+    stored = stored.groupBy("dataset", "slice_date", "layout", "run_id").agg(F.sum("n").alias("stored_rows"))
+    fetched = status.select(*FETCH_KEY, F.col("state").alias("fetch_state"), F.col("n_rows").alias("fetched_rows"))
+    return stored.join(fetched, list(FETCH_KEY), "left").select(
+        "dataset", "slice_date", "layout", "run_id", "stored_rows", "fetch_state", "fetched_rows",
+        (F.col("stored_rows") - F.col("fetched_rows")).alias("difference"))
+
+
 def _sql_parts() -> tuple[str, str, str]:
     from tidelake.operators.pages import FETCH_CTES
     from tidelake.operators.slices import EXPECTED_SLICES_SQL
@@ -212,3 +229,23 @@ FROM days d, feed_catalog c
 WHERE c.cadence = 'daily' AND c.grain = 'day'
   AND NOT EXISTS (SELECT 1 FROM inv WHERE inv.dataset = c.dataset AND inv.slice_date = d.day)
 """
+
+# DuckDB CTE of the objects in the table of stored rows, with the slice and layout that their paths name.
+STORED_OBJECTS_CTE = r"""
+object_names AS (
+  SELECT DISTINCT path, regexp_extract(path, '/raw/([^/]+)/[0-9]{4}/[0-9]{2}/[^/]+_([0-9]{8})[.]parquet$', ['d', 'day']) AS l,
+         regexp_extract(path, '/raw/dataset=([^/]+)/slice_date=([0-9-]{10})/[^/]+[.]parquet$', ['d', 'day']) AS p
+  FROM lake_rows
+),
+objects AS (
+  SELECT path, 'legacy' AS layout, l.d AS dataset, CAST(strptime(l.day, '%Y%m%d') AS DATE) AS slice_date FROM object_names WHERE l.d <> ''
+  UNION ALL SELECT path, 'partitioned', p.d, CAST(p.day AS DATE) FROM object_names WHERE p.d <> ''
+)
+"""
+
+LAKE_VS_LOG_ROWS_SQL = f"""
+WITH {P.FETCH_CTES}, {STORED_OBJECTS_CTE},
+g AS (SELECT dataset, slice_date, layout, run_id, count(*) AS stored_rows FROM lake_rows JOIN objects USING (path) GROUP BY ALL)
+SELECT g.*, st.state AS fetch_state, st.n_rows AS fetched_rows, g.stored_rows - st.n_rows AS difference
+FROM g LEFT JOIN st USING (run_id, dataset, slice_date)
+"""

@@ -22,6 +22,7 @@ from tidelake.operators import pages
 from tidelake.operators import records as R
 from tidelake.operators import slices as S
 from tidelake.plans import lake_tables as LT
+from tidelake.plans import market_tables as MT
 from tidelake.plans import merges as M
 from tidelake.plans import replay as RP
 from tidelake.sources import lake_listing as L
@@ -321,3 +322,26 @@ RANGE_FIELDS = {
 def read_lake_range(spark: SparkSession, folder: str) -> DataFrame:
     return LT.range_rows(tables.read_table(spark, folder, "lake_rows"), tables.feed_catalog(spark, folder),
                          RANGE_DATASET, RANGE_START, RANGE_END, RANGE_FIELDS)
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    return workspace.materialize(df, workspace.new_run_folder(df.sparkSession, name), "table")
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    quotes = MT.latest_records(tables.page_log(spark, folder), "daily_quotes")
+    return _written(MT.price_history(quotes), "price_history")
+
+
+def security_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(MT.security_history(MT.master_snapshots(tables.page_log(spark, folder))), "security_history")
+
+
+def price_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    statements = MT.annual_statements(MT.latest_records(tables.page_log(spark, folder), "fins_summary"))
+    return MT.price_earnings(price_history(spark, folder), statements)
+
+
+def lake_vs_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return A.lake_vs_log_rows(tables.read_table(spark, folder, "lake_rows"), pages.slice_status(tables.page_log(spark, folder)),
+                              tables.feed_catalog(spark, folder))
