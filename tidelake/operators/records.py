@@ -21,6 +21,8 @@ from tidelake.sinks.lake_writer import check_columns, typed_table
 
 FETCH = list(FETCH_KEY)
 RECORD_KEY = FETCH + ["page_no", "pos"]
+# Counts that decide a field's storage type. They add up over any parts of the records.
+KIND_COUNTS = ("n_records", "n_values", "n_int", "n_frac", "n_bool")
 
 
 def record_fields(records: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def coerce_numeric(records: DataFrame, numeric_fields=NUMERIC_FIELDS) -> DataFra
     )
 
 
-def _kind_counts(records: DataFrame, by: list[str]) -> DataFrame:
+def kind_counts(records: DataFrame, by: list[str]) -> DataFrame:
     """Per ``by`` and field: records holding the field, non-null values, and
     how many of those are integers, fractions and booleans."""
     kind = J.json_kind(F.col("value"), numeric_text=False)
@@ -55,8 +57,8 @@ def _kind_counts(records: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def _storage_type(field: Column, n_values: Column, n_int: Column, n_frac: Column, n_bool: Column,
-                  numeric_fields=NUMERIC_FIELDS) -> Column:
+def storage_type(field: Column, n_values: Column, n_int: Column, n_frac: Column, n_bool: Column,
+                 numeric_fields=NUMERIC_FIELDS) -> Column:
     """The storage type that kind counts call for (see :func:`infer_record_schema`)."""
     return (
         F.when(field.isin(*numeric_fields), "double")
@@ -75,10 +77,14 @@ def infer_record_schema(records: DataFrame, numeric_fields=NUMERIC_FIELDS) -> Da
     integers give bigint, all numbers with some fraction double, all booleans
     boolean; strings, nested values, mixed kinds or no value give string.
     """
-    agg = _kind_counts(records, ["dataset"])
-    spark_type = _storage_type(F.col("field"), F.col("n_values"), F.col("n_int"), F.col("n_frac"),
-                               F.col("n_bool"), numeric_fields)
-    return agg.select("dataset", F.col("field").alias("column_name"), spark_type.alias("spark_type"), "n_records")
+    return types_of_counts(kind_counts(records, ["dataset"]), numeric_fields)
+
+
+def types_of_counts(counts: DataFrame, numeric_fields=NUMERIC_FIELDS) -> DataFrame:
+    """Each dataset's fields and storage types from kind counts, which may come in parts that add up."""
+    sums = counts.groupBy("dataset", "field").agg(*(F.sum(c).alias(c) for c in KIND_COUNTS))
+    spark_type = storage_type(F.col("field"), *(F.col(c) for c in KIND_COUNTS[1:]), numeric_fields)
+    return sums.select("dataset", F.col("field").alias("column_name"), spark_type.alias("spark_type"), "n_records")
 
 
 def schema_drift_by_day(records: DataFrame, numeric_fields=NUMERIC_FIELDS) -> DataFrame:
@@ -95,7 +101,7 @@ def schema_drift_by_day(records: DataFrame, numeric_fields=NUMERIC_FIELDS) -> Da
     type comes from running sums over that small table; a field's window
     holds one row per day, however many records a day has.
     """
-    daily = _kind_counts(records, ["dataset", "slice_date"])
+    daily = kind_counts(records, ["dataset", "slice_date"])
     upto = Window.partitionBy("dataset", "field").orderBy("slice_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = daily.select(
@@ -104,7 +110,7 @@ def schema_drift_by_day(records: DataFrame, numeric_fields=NUMERIC_FIELDS) -> Da
     )
     typed = running.withColumn(
         "new_type",
-        _storage_type(F.col("field"), F.col("cum_n_values"), F.col("cum_n_int"), F.col("cum_n_frac"),
+        storage_type(F.col("field"), F.col("cum_n_values"), F.col("cum_n_int"), F.col("cum_n_frac"),
                       F.col("cum_n_bool"), numeric_fields),
     )
     before = Window.partitionBy("dataset", "field").orderBy("slice_date")

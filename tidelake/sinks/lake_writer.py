@@ -84,6 +84,13 @@ def write_concurrently(jobs: list[tuple[DataFrame, str]], root: str, threads: in
         f.result()
 
 
+def empty_slices(spark, root: str, dataset: str, days, fields: list[tuple[str, str]]) -> None:
+    """Overwrite single slices with no rows, for slices that lost what they held."""
+    none = spark.createDataFrame([], ", ".join(f"`{name}` {kind}" for name, kind in fields))
+    for day in days:
+        none.write.mode("overwrite").parquet(f"{dataset_path(root, dataset)}/slice_date={day}")
+
+
 def write_missing_slices(df: DataFrame, root: str, dataset: str, inventory: DataFrame) -> None:
     """Write only the slices the inventory lacks; present slices stay untouched."""
     held = inventory.filter(F.col("dataset") == dataset).select("slice_date")

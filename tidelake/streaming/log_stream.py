@@ -19,26 +19,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidelake.config import FETCH_KEY, RATE_LIMIT_PER_MINUTE
-from tidelake.operators import pages as P
-from tidelake.operators import records as R
-from tidelake.sinks import lake_writer as W
+from tidelake.config import RATE_LIMIT_PER_MINUTE
+from tidelake.operators.pages import FETCH_CTES
+from tidelake.sources.stored_slices import is_directory
 from tidelake.sources.tables import PAGE_LOG_SCHEMA
-
-_STORED_LOG_SCHEMA = T.StructType(PAGE_LOG_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-
-FETCH = list(FETCH_KEY)
-SLICE = ["dataset", "slice_date"]
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a directory, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+from tidelake.streaming.fed_lake import FedLake
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str = "page_log") -> DataFrame:
@@ -156,76 +142,28 @@ def rate_limit_windows(stream: DataFrame, target: str, checkpoint: str,
     )
 
 
-def _typed_fields(spark: SparkSession, lake_root: str, dataset: str,
-                  inferred: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """Field types for a dataset's next write: the stored table's types for
-    columns it already has, the inferred types for new ones."""
-    table = _existing(spark, W.dataset_path(lake_root, dataset), None)
-    stored = {} if table is None else {
-        f.name: f.dataType.simpleString() for f in table.schema.fields if f.name != "slice_date"
-    }
-    names = dict(inferred)
-    for name, typ in stored.items():
-        names.setdefault(name, typ)
-    return [(n, stored.get(n, t)) for n, t in sorted(names.items())]
-
-
 def incremental_load(stream: DataFrame, runs: DataFrame, lake_root: str, state_root: str,
                      checkpoint: str) -> DataFrame:
     """Keep the lake current from daily runs' fetches read as a stream.
 
-    Only fetches of runs whose job is ``daily`` count. Each micro-batch
-    stores its new attempts (partitioned by slice date, in
-    a folder of its own so a replayed batch rewrites only itself), then
-    re-decides the slices it touched from every attempt stored for them: the
-    winner is the complete, non-empty fetch whose earliest request is latest,
-    ties to the larger run id. Winning slices are replaced whole in the lake;
-    the table of winners is returned once the stream has caught up.
+    Only fetches of runs whose job is ``daily`` count. Each slice holds the complete, non-empty fetch whose earliest
+    request is latest, ties to the larger run id. The table of slices is returned once the stream has caught up; it
+    doesn't depend on the order of arrival, on stops or on rows that arrive again.
     """
-    spark = stream.sparkSession
-    log_root = f"{state_root}/log"
-    slices_path = f"{state_root}/slices"
+    lake = FedLake(stream.sparkSession, lake_root, state_root)
     daily = runs.filter(F.col("job") == "daily").select("run_id").distinct()
-    kept = stream.join(daily, "run_id", "left_semi").dropDuplicates(["attempt_id"])
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("slice_date").parquet(f"{log_root}/batch_id={batch_id}")
-        stored = spark.read.schema(_STORED_LOG_SCHEMA).option("basePath", log_root).parquet(log_root)
-        touched = spark.read.parquet(f"{log_root}/batch_id={batch_id}").select(*SLICE).distinct()
-        dates = [r[0] for r in touched.select("slice_date").distinct().collect()]
-        if not dates:
-            return
-        rows = stored.filter(F.col("slice_date").isin(dates)).join(touched, SLICE, "left_semi").drop("batch_id")
-        rows = rows.dropDuplicates(["attempt_id"])
-        pages = P.page_results(P.attempt_facts(rows, distinct=False))
-        good = P.good_fetches(P.fetch_status_of_pages(pages))
-        winners = P.pick_fetch(good.select(*FETCH, "n_rows", "first_requested"), SLICE, latest=True)
-        winners = winners.select(*SLICE, "run_id", "n_rows", "first_requested")
-        stage = _stage_path(checkpoint, batch_id)
-        winners.write.parquet(f"{stage}/winners")
-        winners = spark.read.schema(winners.schema).parquet(f"{stage}/winners")
-        records = P.records_of(rows, P.winning_pages(pages, winners))
-        records.write.partitionBy("dataset").parquet(f"{stage}/records")
-        records = spark.read.schema(records.schema).parquet(f"{stage}/records")
-        inferred = R.schema_rows(R.infer_record_schema(records))
-        writes = []
-        for dataset in sorted({r[0] for r in inferred}):
-            fields = _typed_fields(spark, lake_root, dataset, [(f, t) for d, f, t in inferred if d == dataset])
-            W.check_columns(dataset, [f for f, _ in fields])
-            writes.append((W.typed_table(records.filter(F.col("dataset") == dataset), fields), dataset))
-        W.write_concurrently(writes, lake_root)
-        changed = winners.select(*SLICE, "run_id", "n_rows")
-        merged = _merge_partitions(spark, changed, slices_path, SLICE, "dataset")
-        _replace_partitions(merged, slices_path, f"{stage}/slices", "dataset")
-
     query = (
-        kept.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(load)
+        stream.join(daily, "run_id", "left_semi")
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: lake.add(batch, batch_id))
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    result = _existing(spark, slices_path, None)
-    if result is None:
-        return spark.createDataFrame([], "dataset string, slice_date date, run_id bigint, n_rows bigint")
-    return result.select("dataset", "slice_date", "run_id", "n_rows")
+    return lake.slices().select("dataset", "slice_date", "run_id", "n_rows")
+
+
+# Reference SQL (DuckDB) of the slices an incremental load leaves, used by the tests.
+INCREMENTAL_LOAD_SQL = f"""WITH {FETCH_CTES}
+SELECT dataset, slice_date, run_id, n_rows FROM st JOIN load_runs USING (run_id) WHERE job = 'daily' AND state = 'complete' AND n_rows > 0
+QUALIFY row_number() OVER (PARTITION BY dataset, slice_date ORDER BY first_requested DESC, run_id DESC) = 1"""

@@ -38,6 +38,12 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tidelake/{job}-{uuid.uuid4().hex}"
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, on any Hadoop file system, unless it is there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table under ``folder`` and read it back.
 
