@@ -83,3 +83,8 @@ def test_snapshot_records_reach_every_requested_day(spark):
     log = feed.scan_snapshot_feed(requests, snapshot, retry_wait_s=0, page_pause_s=0)
     found = pages.explode_records(log).groupBy("slice_date").count().collect()
     assert {r.slice_date: r["count"] for r in found} == dict.fromkeys(days, 2)
+
+
+def test_a_page_that_is_not_json_ends_the_slice():
+    assert feed.next_cursor('{"data":[{"a":NaN}],"pagination_key":"k"}') == (False, None)
+    assert feed.next_cursor('{"data":[{"a":null}],"pagination_key":"k"}') == (True, "k")

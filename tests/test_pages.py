@@ -159,7 +159,8 @@ def test_first_page_view(spark):
 
 
 def test_text_after_the_json_makes_a_page_malformed(spark):
-    bodies = ['{"data":[{"a":1}]}', '{"data":[{"a":1}]}\n ', '{"data":[{"a":1}]}<html>', '{"data":[]} {"data":[]}', '{"data":[]},{}']
+    bodies = ['{"data":[{"a":1}]}', '{"data":[{"a":1}]}\n ', '{"data":[{"a":1}]}<html>', '{"data":[]} {"data":[]}', '{"data":[]},{}',
+              '{"data":[{"a":1}]}] <html> {}', '{"data":[{"a":NaN}]}', '{"data":[{"a":1,"a":2}]}']
     log = log_df(spark, [attempt(k, 0, 200, b, run_id=k) for k, b in enumerate(bodies)])
     states = {r.run_id: r.state for r in pages.slice_status(log).collect()}
-    assert [states[k] in ("complete", "empty") for k in range(5)] == [True, True, False, False, False]
+    assert [states[k] in ("complete", "empty") for k in range(8)] == [True, True, False, False, False, False, False, True]

@@ -35,15 +35,15 @@ def test_normalize_strings_and_schema(spark):
         "Note": ("string", 3), "Name": ("string", 4), "Lot": ("bigint", 3), "Active": ("boolean", 2),
         "Nested": ("string", 2), "ratio": ("string", 1), "Mixed": ("string", 2), "Frac": ("double", 2),
     }
-    rows = R.schema_rows(R.infer_record_schema(records))
-    values = {(r.pos, r.field): r.value for r in R.normalize_strings(records, rows).collect()}
+    types = R.infer_record_schema(records)
+    values = {(r.pos, r.field): r.value for r in R.normalize_strings(records, types).collect()}
     assert values[(0, "Note")] == "" and values[(0, "Name")] == ""
     assert values[(1, "Note")] == "none" and values[(1, "Name")] == "NoneSuch"
     assert values[(2, "Note")] == " None" and values[(2, "Name")] == "株式会社"
     assert values[(3, "Note")] == "" and values[(3, "Name")] == "00130"
     assert values[(0, "Nested")] == '[1,"x"]' and values[(1, "Nested")] == '{"k":1}'
     assert values[(0, "ratio")] == "1.5"
-    typed = {(r.pos, r.field): r for r in R.normalize_records(records, rows).collect()}
+    typed = {(r.pos, r.field): r for r in R.normalize_records(records, types).collect()}
     assert typed[(0, "Lot")].value_long == 7 and typed[(3, "Lot")].value_long is None
     assert typed[(1, "Active")].value_bool is False
     assert typed[(3, "Frac")].value_double == 2.0

@@ -35,10 +35,6 @@ CALENDAR_DATASET = "market_calendar"
 # The dataset requested without a date in daily and backfill runs.
 SNAPSHOT_DATASET = "equities_master"
 
-# Upper bound on small dimension tables that are inlined into plans
-# (the dataset catalog and the inferred per-dataset field lists).
-MAX_INLINE_ROWS = 100_000
-
 # Upstream request limit per minute.
 RATE_LIMIT_PER_MINUTE = 120
 

@@ -13,7 +13,7 @@ complete fetches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.config import FETCH_KEY
@@ -22,11 +22,17 @@ from tidelake.functions import json_values as J
 FETCH = list(FETCH_KEY)
 
 
+def _allow_repeated_keys(page_log: DataFrame) -> None:
+    """JSON lets an object repeat a key, of which the last counts; Spark refuses that unless the session is told to."""
+    page_log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _body_facts(body: Column) -> dict[str, Column]:
-    # Parsed as the only item of a list, so that nothing may follow the value.
-    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    ends = F.coalesce(body.rlike(r"\}\s*\z"), F.lit(False)) & F.try_variant_get(alone, "$[1]", "variant").isNull()
-    v = F.when(ends, F.try_variant_get(alone, "$[0]", "variant"))
+    # The parser ignores text after a value. So the body is parsed as one member of an object that ends with the body's
+    # own hash: only a body that is a single value leaves that member in place.
+    end = F.xxhash64(body).cast("string")
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":"'), end, F.lit('"}')))
+    v = F.when(F.try_variant_get(whole, "$.end", "string") == end, F.try_variant_get(whole, "$.body", "variant"))
     is_object = F.coalesce(body.rlike(r"^\s*\{"), F.lit(False)) & v.isNotNull()
     data_value = F.try_variant_get(v, "$.data", "variant")
     data_array = F.try_variant_get(v, "$.data", "array<variant>")
@@ -49,6 +55,7 @@ def unpack_pages(page_log: DataFrame) -> DataFrame:
     empty page. The cursor is the body's ``pagination_key`` when it is a
     non-empty string.
     """
+    _allow_repeated_keys(page_log)
     facts = _body_facts(F.col("body"))
     return (
         page_log.select(
@@ -68,6 +75,7 @@ def attempt_facts(page_log: DataFrame, distinct: bool = True) -> DataFrame:
     which is harmless wherever only a page's highest attempt or a minimum
     matters, and saves a shuffle of the whole log.
     """
+    _allow_repeated_keys(page_log)
     facts = _body_facts(F.col("body"))
     out = page_log.select(
         "attempt_id", *FETCH, "endpoint", "params", "page_no", "attempt",
@@ -181,6 +189,7 @@ def records_of(page_log: DataFrame, winning_pages: DataFrame) -> DataFrame:
     other than the attempt id are carried onto each record. Copies of an attempt are
     dropped on the join's own partitioning, so no further shuffle is added.
     """
+    _allow_repeated_keys(page_log)
     payload = (
         page_log.filter(F.col("status") == 200)
         .select("attempt_id", F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>").alias("data"))
@@ -240,53 +249,33 @@ def _param_cursor(params: Column) -> Column:
     return F.when(present, F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))))
 
 
-_WALK = """
-CASE WHEN NOT array_contains(map_keys(pm), 0) THEN named_struct('chain_pages', 0, 'end', 'missing_start')
-ELSE aggregate(
-  sequence(0, greatest(max_page, 0)),
-  named_struct('done', false, 'end', CAST(NULL AS STRING), 'visited', 0, 'seen', CAST(array() AS ARRAY<STRING>)),
-  (s, i) -> CASE
-    WHEN s.done THEN s
-    WHEN NOT element_at(pm, i).good
-      THEN named_struct('done', true, 'end', 'failed', 'visited', s.visited + 1, 'seen', s.seen)
-    WHEN element_at(pm, i).next_cursor IS NULL
-      THEN named_struct('done', true, 'end', 'last', 'visited', s.visited + 1, 'seen', s.seen)
-    WHEN array_contains(s.seen, element_at(pm, i).next_cursor)
-      THEN named_struct('done', true, 'end', 'loop', 'visited', s.visited + 1, 'seen', s.seen)
-    WHEN coalesce(element_at(pm, i + 1).param_cursor = element_at(pm, i).next_cursor, false)
-      THEN named_struct('done', false, 'end', CAST(NULL AS STRING), 'visited', s.visited + 1,
-                        'seen', array_append(s.seen, element_at(pm, i).next_cursor))
-    ELSE named_struct('done', true, 'end', 'broken', 'visited', s.visited + 1, 'seen', s.seen)
-  END,
-  s -> named_struct('chain_pages', s.visited, 'end', s.end))
-END
-"""
-
-
 def cursor_chain_walk(page_log: DataFrame) -> DataFrame:
     """Follow each fetch's cursor chain from page 0 and tell where it ends.
 
     Ends are ``last`` (a good page without cursor), ``failed`` (a bad page),
     ``loop`` (a cursor seen before), ``broken`` (the next page was not
-    requested with the cursor) and ``missing_start`` (no page 0). A fetch's
-    pages are gathered into one small map keyed by page number; the walk is a
-    JVM-side ``aggregate`` over it.
+    requested with the cursor) and ``missing_start`` (no page 0). Whether the
+    chain goes on after a page depends on the page and its neighbours only, so
+    the end is the first page where it doesn't, and pages stay rows.
     """
     pages = page_results(attempt_facts(page_log, distinct=False)).withColumn("param_cursor", _param_cursor(F.col("params")))
-    per_fetch = pages.groupBy(*FETCH).agg(
-        F.map_from_entries(
-            F.collect_list(F.struct("page_no", F.struct("good", "next_cursor", "param_cursor")))
-        ).alias("pm"),
-        F.max("page_no").alias("max_page"),
-        F.count("*").cast("int").alias("n_pages"),
+    order = Window.partitionBy(*FETCH).orderBy("page_no")
+    following = F.lead(F.struct("page_no", "param_cursor")).over(order)
+    seen = pages.filter("next_cursor IS NOT NULL").groupBy(*FETCH, "next_cursor").agg(F.min("page_no").alias("first_seen"))
+    linked = pages.withColumn("following", following).join(seen, [*FETCH, "next_cursor"], "left")
+    goes_on = (F.col("following.page_no") == F.col("page_no") + 1) & (F.col("following.param_cursor") == F.col("next_cursor"))
+    end = (
+        F.when(~F.col("good"), "failed").when(F.col("next_cursor").isNull(), "last")
+        .when(F.col("first_seen") < F.col("page_no"), "loop").when(~F.coalesce(goes_on, F.lit(False)), "broken")
     )
-    walked = per_fetch.withColumn("w", F.expr(_WALK))
+    walked = linked.withColumn("end", end).groupBy(*FETCH).agg(
+        F.min(F.when(F.col("end").isNotNull(), F.struct("page_no", "end"))).alias("w"),
+        F.min("page_no").alias("start"), F.count("*").alias("n_pages"))
+    started = F.col("start") == 0
+    chain_pages = F.when(started, F.col("w.page_no") + 1).otherwise(0)
     return walked.select(
-        *FETCH,
-        F.col("w.chain_pages").cast("int").alias("chain_pages"),
-        F.col("w.end").alias("end"),
-        (F.col("n_pages") - F.col("w.chain_pages")).cast("int").alias("unreached_pages"),
-    )
+        *FETCH, chain_pages.cast("int").alias("chain_pages"), F.when(started, F.col("w.end")).otherwise("missing_start").alias("end"),
+        (F.col("n_pages") - chain_pages).cast("int").alias("unreached_pages"))
 
 
 # Reference SQL (DuckDB) stating what unpack_pages returns, used by the tests.

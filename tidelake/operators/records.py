@@ -4,8 +4,7 @@ Records are VARIANT values; an object record is read as ``map<string,
 variant>`` so that fields can be exploded, looked up by name and typed with
 built-in expressions. A dataset's inferred schema is a small table (one row
 per dataset and field); where every record must be paired with every field of
-its dataset, the schema is inlined into the plan as a literal map after a
-size check, so the large side never shuffles on the skewed dataset key.
+its dataset, it is joined as one row per dataset.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tidelake.config import BAR_DATASETS, BLANK_TOKENS, FETCH_KEY, MAX_INLINE_ROWS, NUMERIC_FIELDS
+from tidelake.config import BAR_DATASETS, BLANK_TOKENS, FETCH_KEY, NUMERIC_FIELDS
 from tidelake.functions import json_values as J
 from tidelake.sinks.lake_writer import check_columns, typed_table
 
@@ -122,35 +121,15 @@ def schema_drift_by_day(records: DataFrame, numeric_fields=NUMERIC_FIELDS) -> Da
 
 
 def schema_rows(schema: DataFrame) -> list[tuple[str, str, str]]:
-    """The inferred schema as ``(dataset, column_name, spark_type)`` rows, size-checked."""
-    rows = schema.select("dataset", "column_name", "spark_type").limit(MAX_INLINE_ROWS + 1).collect()
-    if len(rows) > MAX_INLINE_ROWS:
-        raise ValueError(
-            f"more than {MAX_INLINE_ROWS} distinct fields across datasets; pass an explicit schema"
-        )
-    return sorted((r[0], r[1], r[2]) for r in rows)
-
-
-def schema_map(rows: list[tuple[str, str, str]]) -> Column:
-    """Literal ``map<dataset, array<struct<field, spark_type>>>`` from schema rows."""
-    by_ds: dict[str, list[tuple[str, str]]] = {}
-    for ds, field, typ in rows:
-        by_ds.setdefault(ds, []).append((field, typ))
-    if not by_ds:
-        return F.create_map().cast("map<string,array<struct<field:string,spark_type:string>>>")
-    parts = []
-    for ds, fields in sorted(by_ds.items()):
-        parts.append(F.lit(ds))
-        parts.append(F.array(*[F.struct(F.lit(f).alias("field"), F.lit(t).alias("spark_type")) for f, t in fields]))
-    return F.create_map(*parts)
+    """The inferred schema as sorted ``(dataset, column_name, spark_type)`` rows, for building tables with these columns."""
+    return sorted(map(tuple, schema.select("dataset", "column_name", "spark_type").collect()))
 
 
-def _with_dataset_fields(records: DataFrame, rows) -> DataFrame:
-    fields = F.element_at(schema_map(rows), F.col("dataset"))
-    return records.select(
-        *RECORD_KEY, J.object_fields(F.col("rec")).alias("m"),
-        F.explode(F.coalesce(fields, F.array().cast("array<struct<field:string,spark_type:string>>"))).alias("f"),
-    ).select(*RECORD_KEY, "m", F.col("f.field").alias("field"), F.col("f.spark_type").alias("spark_type"))
+def _with_dataset_fields(records: DataFrame, schema: DataFrame) -> DataFrame:
+    """Each record once for every field that ``schema`` lists for its dataset."""
+    fields = schema.groupBy("dataset").agg(F.collect_list(F.struct(F.col("column_name").alias("field"), "spark_type")).alias("fields"))
+    paired = records.withColumn("m", J.object_fields(F.col("rec"))).join(fields, "dataset")
+    return paired.select(*RECORD_KEY, "m", F.inline("fields"))
 
 
 def typed_value(spark_type: Column, field: Column, value: Column, numeric_fields=NUMERIC_FIELDS) -> dict[str, Column]:
@@ -165,9 +144,9 @@ def typed_value(spark_type: Column, field: Column, value: Column, numeric_fields
     }
 
 
-def normalize_records(records: DataFrame, rows) -> DataFrame:
+def normalize_records(records: DataFrame, schema: DataFrame) -> DataFrame:
     """Every field of every record, absent ones included, typed by its dataset's schema."""
-    paired = _with_dataset_fields(records, rows)
+    paired = _with_dataset_fields(records, schema)
     value = F.element_at(F.col("m"), F.col("field"))
     typed = typed_value(F.col("spark_type"), F.col("field"), value)
     return paired.select(*RECORD_KEY, "field", "spark_type", *[c.alias(k) for k, c in typed.items()])
@@ -178,8 +157,7 @@ def records_to_table(records: DataFrame, dataset: str, fields: list[tuple[str, s
     """One dataset's records as a wide table: one column per field, union of all record keys.
 
     ``fields`` are ``(name, spark_type)`` pairs; without them the types are
-    inferred from the dataset's own records (one small aggregate, collected
-    after a size check). Records of other datasets are ignored.
+    inferred from the dataset's own records. Records of other datasets are ignored.
     """
     mine = records.filter(F.col("dataset") == dataset)
     if fields is None:
@@ -215,10 +193,10 @@ def normalize_table(df: DataFrame, numeric_fields=NUMERIC_FIELDS, blank_tokens=B
     return df.select(*cols)
 
 
-def normalize_strings(records: DataFrame, rows, numeric_fields=NUMERIC_FIELDS) -> DataFrame:
+def normalize_strings(records: DataFrame, schema: DataFrame, numeric_fields=NUMERIC_FIELDS) -> DataFrame:
     """Unlisted string-typed fields of every record as stored text: never null."""
-    string_rows = [r for r in rows if r[2] == "string" and r[1] not in numeric_fields]
-    paired = _with_dataset_fields(records, string_rows)
+    texts = schema.filter((F.col("spark_type") == "string") & ~F.col("column_name").isin(*numeric_fields))
+    paired = _with_dataset_fields(records, texts)
     value = F.element_at(F.col("m"), F.col("field"))
     return paired.select(*RECORD_KEY, "field", J.normalized_text(value).alias("value"))
 

@@ -1,9 +1,7 @@
 """Which slices each run should load, and which of them the lake lacks.
 
-The dataset catalog is a small dimension table (one row per dataset). It is
-read once on the driver, with its size checked, and inlined into the plan as
-a literal array, so pairing every run day with every dataset is a per-row
-``explode`` rather than a join.
+The dataset catalog has one row per dataset. Every run day is paired with every
+dataset by exploding the catalog as an array, so no join is needed.
 """
 
 from __future__ import annotations
@@ -11,33 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.config import MAX_INLINE_ROWS
 from tidelake.functions import dates as D
 
 CATALOG_FIELDS = ("dataset", "dataset_order", "endpoint", "request_mode", "grain", "pause_s", "cadence")
 
 
-def catalog_rows(catalog: DataFrame) -> list[dict]:
-    """The catalog's rows, after checking it is a small dimension table."""
-    cols = [c for c in CATALOG_FIELDS if c in catalog.columns]
-    rows = catalog.select(*cols).limit(MAX_INLINE_ROWS + 1).collect()
-    if len(rows) > MAX_INLINE_ROWS:
-        raise ValueError(f"the dataset catalog has more than {MAX_INLINE_ROWS} rows")
-    return [r.asDict() for r in rows]
+def dataset_names(catalog: DataFrame) -> list[str]:
+    """The catalog's datasets, for loops that write a table for each."""
+    return [r[0] for r in catalog.select("dataset").distinct().collect()]
 
 
 def catalog_array(catalog: DataFrame) -> Column:
-    """The catalog as a literal ``array<struct>`` column."""
-    schema = {f.name: f.dataType for f in catalog.schema.fields}
-    rows = catalog_rows(catalog)
-    cols = [c for c in CATALOG_FIELDS if c in schema]
-    if not rows:
-        return F.array().cast(
-            "array<struct<" + ",".join(f"{c}:{schema[c].simpleString()}" for c in cols) + ">>"
-        )
-    return F.array(*[
-        F.struct(*[F.lit(r[c]).cast(schema[c]).alias(c) for c in cols]) for r in rows
-    ])
+    """The whole catalog as an ``array<struct>`` column, read by a subquery."""
+    fields = [c for c in CATALOG_FIELDS if c in catalog.columns]
+    return catalog.agg(F.collect_list(F.struct(*fields))).scalar()
 
 
 def run_days(runs: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def load_into_lake(spark: SparkSession, lake_root: str, runs: DataFrame, page_lo
     visits = workspace.materialize(visited_slices(runs, catalog, log.status), work, "visits")
     report = workspace.materialize(visit_report(visits, held), work, "report")
     after = workspace.materialize(slice_writes(visits, held), work, "slices")
-    write_fetches(spark, log, after.filter("n_writes > 0"), lake_root, [r["dataset"] for r in S.catalog_rows(catalog)])
+    write_fetches(spark, log, after.filter("n_writes > 0"), lake_root, S.dataset_names(catalog))
     return after, report
 
 
@@ -103,7 +103,7 @@ def repair_short_slices(spark: SparkSession, lake_root: str, page_log: DataFrame
     work = workspace.new_run_folder(spark, "repair_short_slices")
     log = FetchLog(page_log, work)
     short = workspace.materialize(short_slices(ST.stored_slices(spark, lake_root, catalog), log.status), work, "short")
-    write_fetches(spark, log, short, lake_root, [r["dataset"] for r in S.catalog_rows(catalog)])
+    write_fetches(spark, log, short, lake_root, S.dataset_names(catalog))
     return short
 
 

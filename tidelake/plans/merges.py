@@ -46,7 +46,7 @@ def upsert_latest_slices(spark: SparkSession, page_log: DataFrame, catalog: Data
         "run_id", "n_rows",
     )
     report = workspace.materialize(merged, work, "report")
-    write_fetches(spark, log, winners, f"{work}/lake", [r["dataset"] for r in S.catalog_rows(catalog)])
+    write_fetches(spark, log, winners, f"{work}/lake", S.dataset_names(catalog))
     return report, f"{work}/lake"
 
 
@@ -58,7 +58,7 @@ def insert_missing_slices(spark: SparkSession, page_log: DataFrame, catalog: Dat
     inventory = L.lake_inventory(listing, catalog).select(*SLICE)
     firsts = P.pick_fetch(_good(log), SLICE, latest=False).join(inventory, SLICE, "left_anti")
     report = workspace.materialize(firsts.select(*SLICE, "run_id", "n_rows"), work, "report")
-    write_fetches(spark, log, report, f"{work}/lake", [r["dataset"] for r in S.catalog_rows(catalog)])
+    write_fetches(spark, log, report, f"{work}/lake", S.dataset_names(catalog))
     return report, f"{work}/lake"
 
 

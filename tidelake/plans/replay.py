@@ -107,7 +107,7 @@ def replay_runs(spark: SparkSession, runs: DataFrame, page_log: DataFrame, catal
         log.status.join(loaded, FETCH, "left_semi").select(*FETCH, "first_requested"),
         ["dataset", "slice_date"],
     )
-    names = [r["dataset"] for r in S.catalog_rows(catalog)]
+    names = S.dataset_names(catalog)
     write_fetches(spark, log, winners, lake_root, names)
     return report, lake_root
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake import workspace
+from tidelake.config import BAR_DATASETS
 from tidelake.functions import dates as D
 from tidelake.operators import fetch_stats as FS
 from tidelake.operators import lake_audit as A
@@ -102,8 +103,10 @@ def missing_slices(spark: SparkSession, folder: str) -> DataFrame:
     return S.missing_slices(exp, inventory(spark, folder)).select("run_id", "dataset", "slice_date")
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.complete_records(tables.page_log(spark, folder))
+def _records(spark: SparkSession, folder: str, datasets=None) -> DataFrame:
+    """Records of complete fetches; other datasets than those asked for are dropped before bodies are parsed."""
+    log = tables.page_log(spark, folder)
+    return pages.complete_records(log if datasets is None else log.filter(F.col("dataset").isin(*datasets)))
 
 
 def _stored_records(spark: SparkSession, folder: str, job: str) -> DataFrame:
@@ -123,18 +126,16 @@ def infer_record_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_strings(spark: SparkSession, folder: str) -> DataFrame:
     records = _stored_records(spark, folder, "normalize_strings")
-    rows = R.schema_rows(R.infer_record_schema(records))
-    return R.normalize_strings(records, rows)
+    return R.normalize_strings(records, R.infer_record_schema(records))
 
 
 def normalize_records(spark: SparkSession, folder: str) -> DataFrame:
     records = _stored_records(spark, folder, "normalize_records")
-    rows = R.schema_rows(R.infer_record_schema(records))
-    return R.normalize_records(records, rows)
+    return R.normalize_records(records, R.infer_record_schema(records))
 
 
 def normalize_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return R.normalize_quotes(_records(spark, folder))
+    return R.normalize_quotes(_records(spark, folder, ["daily_quotes"]))
 
 
 def schema_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +151,7 @@ def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def off_date_records(spark: SparkSession, folder: str) -> DataFrame:
-    return R.off_date_records(_records(spark, folder))
+    return R.off_date_records(_records(spark, folder, BAR_DATASETS))
 
 
 def slice_revisions(spark: SparkSession, folder: str) -> DataFrame:

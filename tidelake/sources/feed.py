@@ -38,10 +38,14 @@ from tidelake.sources.tables import PAGE_LOG_SCHEMA
 Transport = Callable[[dict, str, int, int], tuple]
 
 
+def _not_json(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def next_cursor(body: str | None) -> tuple[bool, str | None]:
     """``(well_formed, cursor)`` of a response body, following the log's rules."""
     try:
-        doc = json.loads(body) if body is not None else None
+        doc = json.loads(body, parse_constant=_not_json) if body is not None else None
     except ValueError:
         return False, None
     if not isinstance(doc, dict):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import sys
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +65,14 @@ class DayReader(DataSourceStreamReader):
 def day_requests(days: DataFrame, catalog: DataFrame) -> DataFrame:
     """The requests that the daily job makes for ``days`` (``day`` and ``run_id``), each dataset in its own mode."""
     expected = S.expected_slices(None, catalog, days=days.select("run_id", F.lit("daily").alias("job"), "day"))
-    return expected.join(catalog.select("dataset", "endpoint"), "dataset").select(*REQUEST)
+    return expected.join(catalog.select("dataset", "endpoint", "request_mode"), "dataset").select(*REQUEST, "request_mode")
+
+
+def scan_by_mode(requests: DataFrame, transport: feed.Transport, **options) -> DataFrame:
+    """The attempts of all requests, each made in the way of its ``request_mode``."""
+    scans = {"dated": feed.scan_paged_feed, "snapshot": feed.scan_snapshot_feed, "range": feed.scan_range_feed}
+    logs = [scan(requests.filter(F.col("request_mode") == mode).drop("request_mode"), transport, **options) for mode, scan in scans.items()]
+    return reduce(DataFrame.unionByName, logs)
 
 
 def fetch_days(spark: SparkSession, days: dict[dt.date, int], catalog: DataFrame, transport: feed.Transport, lake_root: str, state_root: str,
@@ -86,7 +94,7 @@ def fetch_days(spark: SparkSession, days: dict[dt.date, int], catalog: DataFrame
 
     def load(batch: DataFrame, batch_id: int) -> None:
         requests = day_requests(batch.join(runs, "day"), catalog)
-        lake.add(feed.scan_paged_feed(requests, transport, lanes=lanes, **options), batch_id, order)
+        lake.add(scan_by_mode(requests, transport, lanes=lanes, **options), batch_id, order)
 
     stream = spark.readStream.format(DaySource.name()).option("days", ",".join(d.isoformat() for d in days)).load()
     query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load).trigger(availableNow=True).start()

@@ -7,7 +7,6 @@ executor and every executor can read them. Each run takes a fresh folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +15,10 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    A local session started without one (as in unit tests) gets a private
-    folder; a cluster is expected to name a shared one.
-    """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    """The session's checkpoint folder, which the driver and all executors must share."""
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and not spark.sparkContext.master.startswith("local["):
         raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
-    if not root:
-        root = tempfile.mkdtemp(prefix="tidelake-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
