@@ -26,37 +26,39 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def json_kind(v: Column, numeric_text: bool = True) -> Column:
-    """One of :data:`KINDS` for a variant value; SQL NULL for a missing value.
+# Types of whole numbers; decimals without a fraction are too large for a BIGINT, as shorter ones were written with a point.
+_INTEGERS = ("BIGINT", "INT", "SMALLINT", "TINYINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
+
 
-    Integers parse as BIGINT; any number with a fraction or exponent parses
-    as DECIMAL or DOUBLE. A DECIMAL of scale 0 with more than 18 digits is an
-    integer too large for BIGINT; a shorter one was written with a point
-    (``1.0``) and is a fraction. With ``numeric_text=False`` every string is
-    ``text``, which spares a pattern test per string where the two need not
-    be told apart.
+def kind_of_type(t: Column, string_kind: Column | str = "text") -> Column:
+    """One of :data:`KINDS` for the name of a variant's type; null for a missing value.
+
+    ``t`` is best a column of its own, as finding a variant's type costs more than comparing its name. Integers parse as
+    BIGINT; any number with a fraction or exponent parses as DECIMAL or DOUBLE.
     """
-    t = variant_type(v)
-    decimal = r"^DECIMAL\((\d+),(\d+)\)$"
-    big_integer = (F.regexp_extract(t, decimal, 2) == "0") & (F.regexp_extract(t, decimal, 1).cast("int") > 18)
-    string_kind = F.lit("text")
-    if numeric_text:
-        text = F.try_variant_get(v, "$", "string")
-        string_kind = F.when(is_number_text(text), F.lit("numeric_text")).otherwise(F.lit("text"))
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+        F.when(t.isNull(), F.lit(None).cast("string"))
         .when(t == "STRING", string_kind)
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-        .when(t.startswith("DECIMAL"), F.when(big_integer, F.lit("integer")).otherwise(F.lit("fraction")))
-        .when(t.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
-        .when(t == "VOID", F.lit("null"))
-        .when(t == "BOOLEAN", F.lit("boolean"))
-        .when(t.startswith("OBJECT"), F.lit("object"))
-        .when(t.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("text"))
+        .when(t.isin(*_INTEGERS), "integer")
+        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "fraction")
+        .when(t == "VOID", "null")
+        .when(t == "BOOLEAN", "boolean")
+        .when(t.startswith("OBJECT"), "object")
+        .when(t.startswith("ARRAY"), "array")
+        .otherwise("text")
     )
 
 
+def json_kind(v: Column, numeric_text: bool = True) -> Column:
+    """One of :data:`KINDS` for a variant value; SQL NULL for a missing value.
+
+    With ``numeric_text=False`` every string is ``text``, which spares a pattern test per string where the two need not be
+    told apart.
+    """
+    text = F.when(is_number_text(F.try_variant_get(v, "$", "string")), "numeric_text").otherwise("text")
+    return kind_of_type(variant_type(v), text if numeric_text else "text")
+
+
 def is_number_text(s: Column) -> Column:
     """Whether a text, with surrounding spaces trimmed, is a plain decimal number."""
     return F.coalesce(F.trim(s).rlike(NUMBER_PATTERN), F.lit(False))

@@ -27,24 +27,27 @@ def _allow_repeated_keys(page_log: DataFrame) -> None:
     page_log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _body_facts(body: Column) -> dict[str, Column]:
+def _with_body_facts(page_log: DataFrame) -> DataFrame:
+    """Adds ``malformed``, ``n_records`` and ``next_cursor`` of each body, and drops the body.
+
+    Each step has a column of its own, because an expression used in several places is otherwise computed in each.
+    """
+    _allow_repeated_keys(page_log)
+    body = F.col("body")
     # The parser ignores text after a value. So the body is parsed as one member of an object that ends with the body's
     # own hash: only a body that is a single value leaves that member in place.
     end = F.xxhash64(body).cast("string")
-    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":"'), end, F.lit('"}')))
-    v = F.when(F.try_variant_get(whole, "$.end", "string") == end, F.try_variant_get(whole, "$.body", "variant"))
-    is_object = F.coalesce(body.rlike(r"^\s*\{"), F.lit(False)) & v.isNotNull()
-    data_value = F.try_variant_get(v, "$.data", "variant")
-    data_array = F.try_variant_get(v, "$.data", "array<variant>")
-    has_data_key = data_value.isNotNull()
-    malformed = ~is_object | (has_data_key & data_array.isNull())
-    cursor_value = F.try_variant_get(v, "$.pagination_key", "variant")
-    cursor = J.string_or_null(cursor_value)
-    return {
-        "malformed": malformed,
-        "n_records": F.when(~malformed, F.coalesce(F.size(data_array), F.lit(0))).cast("int"),
-        "next_cursor": F.when(~malformed & (cursor != ""), cursor),
-    }
+    whole = F.when(body.rlike(r"^\s*\{"), F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":"'), end, F.lit('"}'))))
+    page = F.when(F.try_variant_get("_whole", "$.end", "string") == end, F.try_variant_get("_whole", "$.body", "variant"))
+    opened = page_log.withColumn("_whole", whole).withColumn("_page", page).withColumns({
+        "_has_data": F.try_variant_get("_page", "$.data", "variant").isNotNull(),
+        "_size": F.array_size(F.try_variant_get("_page", "$.data", "array<variant>")),
+        "_cursor": J.string_or_null(F.try_variant_get("_page", "$.pagination_key", "variant")),
+    }).withColumn("malformed", F.col("_page").isNull() | (F.col("_has_data") & F.col("_size").isNull()))
+    return opened.withColumns({
+        "n_records": F.when(~F.col("malformed"), F.coalesce("_size", F.lit(0))).cast("int"),
+        "next_cursor": F.when(~F.col("malformed") & (F.col("_cursor") != ""), F.col("_cursor")),
+    }).drop("body", "_whole", "_page", "_has_data", "_size", "_cursor")
 
 
 def unpack_pages(page_log: DataFrame) -> DataFrame:
@@ -55,17 +58,8 @@ def unpack_pages(page_log: DataFrame) -> DataFrame:
     empty page. The cursor is the body's ``pagination_key`` when it is a
     non-empty string.
     """
-    _allow_repeated_keys(page_log)
-    facts = _body_facts(F.col("body"))
-    return (
-        page_log.select(
-            "attempt_id",
-            facts["n_records"].alias("n_records"),
-            facts["next_cursor"].alias("next_cursor"),
-            facts["malformed"].alias("malformed"),
-        )
-        .dropDuplicates(["attempt_id"])
-    )
+    opened = _with_body_facts(page_log.select("attempt_id", "body"))
+    return opened.select("attempt_id", "n_records", "next_cursor", "malformed").dropDuplicates(["attempt_id"])
 
 
 def attempt_facts(page_log: DataFrame, distinct: bool = True) -> DataFrame:
@@ -75,15 +69,8 @@ def attempt_facts(page_log: DataFrame, distinct: bool = True) -> DataFrame:
     which is harmless wherever only a page's highest attempt or a minimum
     matters, and saves a shuffle of the whole log.
     """
-    _allow_repeated_keys(page_log)
-    facts = _body_facts(F.col("body"))
-    out = page_log.select(
-        "attempt_id", *FETCH, "endpoint", "params", "page_no", "attempt",
-        "requested_at", "elapsed_ms", "status",
-        facts["malformed"].alias("malformed"),
-        facts["n_records"].alias("n_records"),
-        facts["next_cursor"].alias("next_cursor"),
-    )
+    out = _with_body_facts(page_log.select(
+        "attempt_id", *FETCH, "endpoint", "params", "page_no", "attempt", "requested_at", "elapsed_ms", "status", "body"))
     if distinct:
         out = out.dropDuplicates(["attempt_id"])
     return out.withColumn("good", F.coalesce(F.col("status") == 200, F.lit(False)) & ~F.col("malformed"))
@@ -184,22 +171,21 @@ def winning_pages(pages: DataFrame, fetches: DataFrame) -> DataFrame:
 def records_of(page_log: DataFrame, winning_pages: DataFrame) -> DataFrame:
     """One row per record of the given pages, as VARIANT ``rec`` with ``pos``.
 
-    Pages are matched on attempt id; the body is parsed in the scan stage and
-    only good, non-empty ones cross the shuffle. Columns of ``winning_pages``
-    other than the attempt id are carried onto each record. Copies of an attempt are
-    dropped on the join's own partitioning, so no further shuffle is added.
+    Pages are matched on attempt id before their bodies are parsed, so other
+    pages are never parsed. Columns of ``winning_pages`` other than the attempt
+    id are carried onto each record. Copies of an attempt are dropped on the
+    join's own partitioning where the join shuffles.
     """
     _allow_repeated_keys(page_log)
-    payload = (
-        page_log.filter(F.col("status") == 200)
-        .select("attempt_id", F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>").alias("data"))
-        .filter(F.size("data") > 0)
-    )
+    bodies = page_log.filter(F.col("status") == 200).select("attempt_id", "body")
     carried = [c for c in winning_pages.columns if c != "attempt_id"]
+    data = F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")
+    # An outer explode, as a plain one gets a filter on its input, which would parse each body again.
     return (
-        payload.join(winning_pages, "attempt_id")
+        bodies.join(winning_pages, "attempt_id")
         .dropDuplicates(["attempt_id"])
-        .select(*carried, F.posexplode("data").alias("pos", "rec"))
+        .select(*carried, F.posexplode_outer(data).alias("pos", "rec"))
+        .filter(F.col("pos").isNotNull())
         .withColumn("pos", F.col("pos").cast("int"))
     )
 

@@ -26,11 +26,9 @@ KIND_COUNTS = ("n_records", "n_values", "n_int", "n_frac", "n_bool")
 
 def record_fields(records: DataFrame) -> DataFrame:
     """One row per object record and key present in it: ``field`` and VARIANT ``value``."""
-    return (
-        records.select(*RECORD_KEY, J.object_fields(F.col("rec")).alias("m"))
-        .filter(F.col("m").isNotNull())
-        .select(*RECORD_KEY, F.explode("m").alias("field", "value"))
-    )
+    # An outer explode, as a plain one gets a filter on its input, which would open each record again.
+    opened = records.select(*RECORD_KEY, F.explode_outer(J.object_fields(F.col("rec"))).alias("field", "value"))
+    return opened.filter(F.col("field").isNotNull())
 
 
 def coerce_numeric(records: DataFrame, numeric_fields=NUMERIC_FIELDS) -> DataFrame:
@@ -45,8 +43,8 @@ def coerce_numeric(records: DataFrame, numeric_fields=NUMERIC_FIELDS) -> DataFra
 def kind_counts(records: DataFrame, by: list[str]) -> DataFrame:
     """Per ``by`` and field: records holding the field, non-null values, and
     how many of those are integers, fractions and booleans."""
-    kind = J.json_kind(F.col("value"), numeric_text=False)
-    fields = record_fields(records).select(*by, "field", kind.alias("kind"))
+    types = record_fields(records).select(*by, "field", J.variant_type(F.col("value")).alias("type"))
+    fields = types.select(*by, "field", J.kind_of_type(F.col("type")).alias("kind"))
     return fields.groupBy(*by, "field").agg(
         F.count("*").alias("n_records"),
         F.count_if(F.col("kind") != "null").alias("n_values"),

@@ -161,6 +161,10 @@ DAILY_LOAD_SQL = _replay_sql("daily", "run_id, dataset, slice_date, outcome, n_r
 BACKFILL_MONTHS_SQL = _replay_sql("backfill", "run_id, dataset, slice_date, outcome, n_rows")
 REPAIR_GAPS_SQL = _replay_sql("repair", "run_id, dataset, slice_date, outcome, n_rows")
 
+RUN_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT o.run_id, '{job}' AS job, o.dataset, o.slice_date, o.outcome, o.n_rows, c.dataset_order FROM ({sql}) o JOIN feed_catalog c USING (dataset)"
+    for job, sql in (("daily", DAILY_LOAD_SQL), ("backfill", BACKFILL_MONTHS_SQL), ("repair", REPAIR_GAPS_SQL)))
+
 
 def _outcome_counts_sql() -> str:
     from tidelake.functions.dates import EXPAND_LOOKBACK_SQL, EXPAND_MONTHS_SQL, RESOLVE_TARGET_DATE_SQL
