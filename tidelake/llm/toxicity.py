@@ -127,23 +127,27 @@ def maximal_passages(places: list[int], scores: list[float], other: float = OTHE
     ``places`` are the word positions with the given positive ``scores``; every word between
     them scores ``other``, which is negative. Each passage on the stack keeps the running total
     before and after it; a new one is joined to the nearest earlier one that starts lower, if
-    that gains.
+    that gains. Each passage also remembers that earlier one, so that what was passed over once is
+    never looked at again and the time is linear in the number of places.
     """
     found: list[tuple[int, int, float, float]] = []
+    lower: list[int] = []
     total, at = 0.0, 0
     for place, score in zip(places, scores, strict=True):
         total += other * (place - at)
         start, end, before, after = place, place + 1, total, total + score
         total, at = after, end
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = lower[k]
             if k < 0 or found[k][3] >= after:
                 break
-            start, before = found[k][0], found[k][2]
-            del found[k:]
+            (start, _, before, _), earlier = found[k], lower[k]
+            del found[k:], lower[k:]
+            k = earlier
         found.append((start, end, before, after))
+        lower.append(k)
     return [(start, end, after - before) for start, end, before, after in found]
 
 
