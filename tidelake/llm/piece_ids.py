@@ -3,9 +3,9 @@
 The distinct words of a batch of texts are joined to one text, whose suffixes are sorted. A binary
 search finds for every piece of the model the range of suffixes that begin with it, which is every
 place where it stands. Each is an edge from its start to its end. The edges are sorted by where they
-end and relaxed from left to right: the piece that ends the encoding of a prefix is the one that the
-model's merges leave standing next to the last piece before it. That gives the ids the model's
-own merging would give.
+end in their word and relaxed from left to right, those of all words together: the piece that ends
+the encoding of a prefix is the one that the model's merges leave standing next to the last piece
+before it. That gives the ids the model's own merging would give.
 """
 
 from __future__ import annotations
@@ -18,12 +18,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tidelake.llm.arrow_text import text_slices
+from tidelake.llm.arrow_text import mix, text_slices
 
 SPACE = "▁"
 _CUT = "\U000F5EA2"
 #: Words whose ids a worker process remembers, and the characters that are indexed at once.
 CACHED_WORDS, INDEXED = 300_000, 1 << 20
+#: The first characters of words, whose edges are relaxed for all words at once. Only very long words have more.
+TOGETHER = 64
+#: Places of the table in which neighbouring pieces are looked up at once: a power of two.
+_PAIRS = 1 << 22
+#: Instead of a piece: nothing ends here yet, a word starts here, a character written as bytes ends here.
+_NONE, _START, _BYTES = -1, -2, -3
 
 
 class PieceModel:
@@ -46,7 +52,8 @@ class PieceModel:
         for i in special:
             text[i] = b""
         self.text = pa.array(text, pa.large_binary())
-        self.together: dict[tuple[int, int], bool] = {}
+        self.pairs, self.standing = np.full(_PAIRS, -1, np.int64), np.zeros(_PAIRS, bool)
+        self.singles = np.array([ord(p) for p in self.pieces if len(p) == 1])
         self.known: dict[str, bytes] = {}
         ordered = sorted(p for p in self.pieces)
         self.lengths = np.array([len(p) for p in ordered])
@@ -65,25 +72,38 @@ class PieceModel:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def stand(self, a: int, b: int) -> bool:
-        """Whether merging leaves the pieces ``a`` and ``b`` next to each other."""
-        if (known := self.together.get((a, b))) is None:
-            if len(self.together) > 2_000_000:
-                self.together.clear()
-            first, second = self.names[a], self.names[b]
-            known = self.together[a, b] = self.merge(first + second) == [first, second]
-        return known
+    def stand(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether merging leaves each piece of ``first`` and that of ``second`` next to each other."""
+        pairs = first << 32 | second
+        places = (mix(pairs.view(np.uint64)) & np.uint64(_PAIRS - 1)).view(np.int64)
+        found, new = self.standing[places], self.pairs[places] != pairs
+        if new.any():
+            asked, back = np.unique(pairs[new], return_inverse=True)
+            names = [(self.names[p >> 32], self.names[p & 0xFFFFFFFF]) for p in asked.tolist()]
+            known = np.array([self.merge(a + b) == [a, b] for a, b in names])
+            found[new] = known[back]
+            # Of pairs that share a place one stays, with its own answer.
+            places = (mix(asked.view(np.uint64)) & np.uint64(_PAIRS - 1)).view(np.int64)
+            places, chosen = np.unique(places, return_index=True)
+            self.pairs[places], self.standing[places] = asked[chosen], known[chosen]
+        return found
 
     def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and id of every piece in a text of code points, by end and then by start."""
+        """Start, end and id of every piece in a text of code points."""
         n, width = len(codes), self.longest
         padded = np.concatenate([codes, np.zeros(2 * width, np.int64)])
-        # Order of suffixes by their first characters, twice as many in each round.
+        # Order of suffixes by their first characters, in each round as many more as fit into a number.
         rank, reach = np.unique(padded, return_inverse=True)[1], 1
         while reach < width:
-            pair = rank * (rank.max() + 1) + np.append(rank[reach:], np.zeros(reach, np.int64))
-            rank, reach = np.unique(pair, return_inverse=True)[1], 2 * reach
-        suffixes = np.argsort(rank[:n], kind="stable")
+            base = int(rank.max()) + 1
+            times = max(min(-(-width // reach), 62 // base.bit_length()), 2)
+            key = np.zeros(len(rank), np.int64)
+            for k in range(times):
+                key *= base
+                key[: max(len(rank) - k * reach, 0)] += rank[k * reach :]
+            reach *= times
+            rank = np.unique(key, return_inverse=True)[1] if reach < width else key
+        suffixes = np.argsort(rank[:n])
 
         def search(after: bool) -> np.ndarray:
             low, high = np.zeros(len(self.lengths), np.int64), np.full(len(self.lengths), n)
@@ -103,48 +123,57 @@ class PieceModel:
         counts = last - first
         ends = np.cumsum(counts)
         starts = suffixes[np.arange(ends[-1]) + np.repeat(first - (ends - counts), counts)]
-        stops = starts + np.repeat(self.lengths, counts)
-        order = np.lexsort((starts, stops))
-        return starts[order], stops[order], np.repeat(self.numbers, counts)[order]
+        return starts, starts + np.repeat(self.lengths, counts), np.repeat(self.numbers, counts)
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word as unsigned 32-bit integers."""
         text = "\0".join(words) + "\0"
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        ends = np.flatnonzero(codes == 0)
+        begins = np.append(0, ends[:-1] + 1)
         # By position: the last piece of the encoding that ends there, and where it starts.
-        last, back = [0] * (len(codes) + 1), [-1] * (len(codes) + 1)
-        bounds = np.flatnonzero(codes == 0)
-        last[0] = -1
-        for b in bounds.tolist():
-            last[b + 1] = -1
-        alone = self._unknown(codes)
-        stand, together = self.stand, self.together
-        starts, stops, numbers = self.edges(codes)
-        pending = iter([*alone, len(codes) + 1])
-        odd = next(pending)
-        for start, stop, piece in zip(starts.tolist(), stops.tolist(), numbers.tolist(), strict=True):
-            while odd < stop:  # a character without a piece never merges
-                last[odd + 1], back[odd + 1] = -2, odd
-                odd = next(pending)
-            if back[stop] < 0 and (before := last[start]):
-                if before < 0 or ((ok := together.get((before, piece))) if (before, piece) in together else stand(before, piece)):
-                    last[stop], back[stop] = piece, start
-        while odd <= len(codes):
-            last[odd + 1], back[odd + 1] = -2, odd
-            odd = next(pending)
-        found, start = [], 0
-        for end in bounds.tolist():
-            ids, at = [], end
-            while at > start:
-                ids += [last[at]] if last[at] >= 0 else [self.bytes[b] for b in reversed(text[back[at]].encode())]
-                at = back[at]
-            found.append(np.array(ids[::-1], np.uint32).tobytes())
-            start = end + 1
-        return found
-
-    def _unknown(self, codes: np.ndarray) -> list[int]:
-        single = np.array([ord(p) for p in self.pieces if len(p) == 1])
-        return np.flatnonzero(~np.isin(codes, single) & (codes != 0)).tolist()
+        last, back = np.full(len(codes) + 1, _NONE), np.full(len(codes) + 1, -1)
+        last[begins] = _START
+        # A character without a piece never merges.
+        alone = np.flatnonzero(~np.isin(codes, self.singles) & (codes != 0))
+        last[alone + 1], back[alone + 1] = _BYTES, alone
+
+        starts, stops, pieces = self.edges(codes)
+        depth = np.minimum(stops - np.repeat(begins, ends - begins + 1)[starts], TOGETHER + 1)
+        order = np.argsort((depth * (len(codes) + 1) + stops) * (self.longest + 1) - (stops - starts))
+        starts, stops, pieces = starts[order], stops[order], pieces[order]
+        bounds = np.searchsorted(depth[order], np.arange(1, TOGETHER + 3))
+        # Beyond the first characters of words, one end after the other.
+        rest = bounds[-2] + np.flatnonzero(np.diff(stops[bounds[-2] :], prepend=-1))
+        cuts = [*bounds[:-1].tolist(), *rest[1:].tolist(), len(stops)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            before = last[starts[a:b]]
+            open_ = np.flatnonzero((before != _NONE) & (back[stops[a:b]] < 0))
+            before = before[open_]
+            inner = before >= 0
+            fits = ~inner
+            fits[inner] = self.stand(before[inner], pieces[a:b][open_[inner]])
+            # The longest piece that fits comes first, and so is set last.
+            chosen = a + open_[fits][::-1]
+            last[stops[chosen]], back[stops[chosen]] = pieces[chosen], starts[chosen]
+
+        used, at = np.zeros(len(codes) + 1, bool), ends[ends > begins]
+        while len(at):
+            used[at] = True
+            at = back[at]
+            at = at[back[at] >= 0]
+        at = np.flatnonzero(used)
+        ids, sizes = last[at], np.ones(len(at), np.int64)
+        odd = np.flatnonzero(ids == _BYTES)
+        if len(odd):
+            single = [[self.bytes[b] for b in text[k].encode()] for k in back[at[odd]].tolist()]
+            sizes[odd] = [len(x) for x in single]
+            ids = np.repeat(ids, sizes)
+            ids[ids == _BYTES] = np.concatenate(single)
+        sums = np.append(0, np.cumsum(sizes)) * 4
+        limits = sums[np.searchsorted(at, ends, side="right")].tolist()
+        flat = ids.astype(np.uint32).tobytes()
+        return [flat[a:b] for a, b in zip([0, *limits], limits, strict=False)]
 
     def ids_of(self, words: list[str]) -> list[bytes]:
         found = list(map(self.known.get, words))
