@@ -1,11 +1,11 @@
 """Corpora of token ids in flat binary files, made to be memory-mapped.
 
-A corpus is a folder with two kinds of files, one of each for every partition, in the order of
-the document ids. ``kind=ids`` holds nothing but the ids, as unsigned 16-bit or, where the
+A corpus is a folder with two kinds of files that belong together in pairs, in the order of the
+document ids. Every partition has one pair, or several where it is large. ``kind=ids`` holds nothing but the ids, as unsigned 16-bit or, where the
 vocabulary needs it, 32-bit integers; every document ends with the id 0. ``kind=index`` holds
 one record for each document: its id and the 64-bit offset of its end, counted in token ids from
-the start of the file. All numbers are little-endian. The place of a partition in the whole
-corpus is the sum of the sizes of the partitions before it.
+the start of the file. All numbers are little-endian. The place of a file in the whole corpus is
+the sum of the sizes of the files before it.
 
 Spark's text writer writes the files, to any file system that Spark knows and with its usual
 protection against lost tasks. Its line separator is the id 0 that ends a document, or the zero
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -31,7 +32,11 @@ from tidelake.llm.token_ids import encode_texts
 #: Stands for a document without an id in the index.
 NO_ID = np.iinfo(np.int64).min
 
-_PART = r"part-(\d+)"
+#: Slices of text whose ids share a file, so that files stay small enough for a reading task.
+SLICES_PER_FILE = 64
+
+#: Kind, partition and number within the partition, as they stand in the path of a file.
+_NAME = r"kind=(ids|index)/part-(\d+)[^/]*\.c(\d+)[^/]*$"
 
 
 def id_type(tokenizer: str) -> np.dtype:
@@ -50,6 +55,8 @@ def _encode(batches: Iterable[pa.RecordBatch], tokenizer: str, kind: np.dtype) -
     """The bytes of both files, slice by slice, each without the zeros that the writer adds."""
     written = 0
     for place, batch in enumerate(text_slices(batches)):
+        if place % SLICES_PER_FILE == 0:
+            written = 0
         ids, counts = encode_texts(batch.column("text"), tokenizer)
         ends = np.cumsum(counts)
         flat = np.insert(ids.astype(kind), ends, 0)
@@ -66,8 +73,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, partitions:
 
     ``tokenizer`` is the path of a file of the ``tokenizers`` library that every executor can
     read. Null ids come first, and a null text is an empty document. Documents that share an id
-    stand next to each other in no set order. ``partitions`` sets the number of files, by default
-    that of shuffle partitions.
+    stand next to each other in no set order. ``partitions`` sets the number of tasks that write, by
+    default that of shuffle partitions. An empty table gives a corpus without documents.
     """
     kind = id_type(tokenizer)
     count = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -76,13 +83,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, partitions:
     encoded = ordered.mapInArrow(functools.partial(_encode, tokenizer=tokenizer, kind=kind), "kind string, place long, value binary")
     # The writer keeps the rows of a task in this order, since it asks for order by kind alone.
     values = encoded.sortWithinPartitions("kind", "place").select("kind", F.col("value").cast("string").alias("value"))
-    values.write.partitionBy("kind").option("lineSep", "\0" * kind.itemsize).text(folder)
+    values.write.partitionBy("kind").option("maxRecordsPerFile", SLICES_PER_FILE).option("lineSep", "\0" * kind.itemsize).text(folder)
     about = docs.sparkSession.createDataFrame([(json.dumps({"bytes_per_id": kind.itemsize}),)], "value string")
     about.coalesce(1).write.text(f"{folder}/about")
 
 
 class TokenFile:
-    """One partition of a corpus: the ids of its documents, mapped or held in memory."""
+    """One pair of files of a corpus: the ids of its documents, mapped or held in memory."""
 
     def __init__(self, ids: np.ndarray, index: np.ndarray):
         self.ids, self.index = ids, index
@@ -99,7 +106,7 @@ class TokenFile:
         return len(self.index)
 
     def __getitem__(self, k: int) -> np.ndarray:
-        """The ids of document ``k`` of the partition, with the id 0 at its end."""
+        """The ids of document ``k`` of the file, with the id 0 at its end."""
         return self.ids[int(self.index["end"][k - 1]) if k else 0 : int(self.index["end"][k])]
 
 
@@ -110,10 +117,12 @@ def _local(path: str) -> str | None:
 
 
 def open_token_files(folder: str) -> list[TokenFile]:
-    """Map all partitions of a corpus in a local or mounted folder, in order."""
+    """Map all files of a corpus in a local or mounted folder, in order."""
     root = Path(_local(folder) or folder)
     kind = np.dtype(f"<u{json.loads(next((root / 'about').glob('part-*')).read_text())['bytes_per_id']}")
-    return [TokenFile.mapped(str(a), str(b), kind) for a, b in zip(*(sorted((root / f"kind={k}").glob("part-*")) for k in ("ids", "index")), strict=True)]
+    names = sorted((m[1], int(m[2]), int(m[3]), str(p)) for p in root.glob("kind=*/part-*") if (m := re.search(_NAME, p.as_posix())))
+    ids, index = ([path for name, *_, path in names if name == k] for k in ("ids", "index"))
+    return [TokenFile.mapped(a, b, kind) for a, b in zip(ids, index, strict=True)]
 
 
 def _documents(batches: Iterable[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
@@ -141,16 +150,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     kind = np.dtype(f"<u{json.loads(spark.read.text(f'{folder}/about').first()[0])['bytes_per_id']}")
     mapped = _local(folder) is not None
-    part = F.regexp_extract("path", _PART, 1).cast("long")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    place = [F.regexp_extract("path", _NAME, k).cast("long").alias(name) for k, name in ((2, "part"), (3, "number"))]
 
     def files(name: str) -> DataFrame:
-        found = spark.read.format("binaryFile").load(f"{folder}/kind={name}")
         content = F.lit(None).cast("binary") if mapped else F.col("content")
-        return found.select(part.alias("part"), F.col("path").alias(f"{name}_path"), F.col("length").alias(f"{name}_length"), content.alias(name))
-
-    sizes = files("ids").select("part", "ids_length")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select("part", F.coalesce(F.sum("ids_length").over(before) / kind.itemsize, F.lit(0)).cast("long").alias("base"))
-    parts = files("ids").join(files("index"), "part").join(bases, "part").select("ids_path", "index_path", "base", "ids", "index")
+        chosen = found.where(F.regexp_extract("path", _NAME, 1) == name)
+        return chosen.select(*place, F.col("path").alias(f"{name}_path"), F.col("length").alias(f"{name}_length"), content.alias(name))
+
+    # One row for each file.
+    sizes = files("ids").select("part", "number", "ids_length")
+    before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select("part", "number", F.coalesce(F.sum("ids_length").over(before) / kind.itemsize, F.lit(0)).cast("long").alias("base"))
+    parts = files("ids").join(files("index"), ["part", "number"]).join(bases, ["part", "number"]).select("ids_path", "index_path", "base", "ids", "index")
     documents = functools.partial(_documents, kind=kind)
-    return parts.repartition("ids_path").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+    # Spark would read the short list of files in one task unless told how many to use.
+    return parts.repartition(max(sizes.count(), 1)).mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
