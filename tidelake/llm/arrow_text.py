@@ -7,6 +7,7 @@ rather than one text at a time.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,6 +21,9 @@ SLICE_BYTES = 4 << 20
 #: Makes word hashes the same in every process.
 _HASH_KEY = "0123456789123456"
 
+#: Gives the memory that a process has freed back to the system, where the C library can.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about :data:`SLICE_BYTES` of text."""
@@ -34,6 +38,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             start = stop
         # Workers live on between tasks; what a batch took goes back to the system.
         pa.default_memory_pool().release_unused()
+        if _trim:
+            _trim(0)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -1,41 +1,48 @@
 """Exact duplicates: documents whose texts are the same but for white space.
 
-Every text is keyed by the length and hash of its normalised form. A task that scans
-documents passes on one row for each text it meets, so copies are combined before the
-shuffle and a text with very many copies stays small. The tasks of a partition of keys
-then insert the full byte strings into a radix trie, whose end nodes own the texts: they
-hold the smallest document id and the number of copies. A join by key tells every document
-its owner; Spark splits it where one text has very many copies.
+A task that scans documents gives each text it meets a number, so copies are combined before the
+shuffle and a text with very many copies stays small. The texts are shuffled by their length and
+hash, and the tasks of these partitions insert the full byte strings into a radix trie. An end node
+owns all equal texts: it holds the smallest document id, the number of copies, and the numbers
+that the scanning tasks gave the text, which lead back to the documents. Hashes only bring texts
+together; what is equal is decided by comparing bytes.
 """
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.llm.arrow_text import text_slices
 from tidelake.llm.storage import new_folder, stored
 
-#: Bytes of text that the trie of one task holds before it puts subtrees aside on disk.
-TRIE_BYTES = 64 << 20
-#: Texts a scanning task remembers in order to pass on each one once.
-_SEEN = 200_000
+#: Bytes that the trie of one task holds before it puts subtrees aside on disk, and those of a node without its text.
+TRIE_BYTES, NODE_BYTES = 128 << 20, 500
+#: Characters of different texts that a scanning task remembers, and their number.
+_SEEN_CHARACTERS, _SEEN = 16 << 20, 100_000
 
-_OWNERS = "text_length long, text_sha256 string, keep_id long, group_size long"
+
+def text_hash(text: Column) -> Column:
+    """Brings equal texts to the same partition."""
+    return F.sha2(text, 256)
 
 
 class Owner:
     """What an end node holds of the equal texts that end there."""
 
-    __slots__ = ("key", "smallest", "count")
+    __slots__ = ("numbers", "smallest", "count")
 
-    def __init__(self, key: tuple[int, str]):
-        self.key, self.smallest, self.count = key, None, 0
+    def __init__(self):
+        self.numbers, self.smallest, self.count = [], None, 0
 
-    def add(self, doc_id: int | None, count: int) -> None:
+    def add(self, numbers: list[int], doc_id: int | None, count: int) -> None:
+        self.numbers += numbers
         self.count += count
         if doc_id is not None and (self.smallest is None or doc_id < self.smallest):
             self.smallest = doc_id
@@ -74,20 +81,21 @@ class RadixTrie:
         self.root = Node(b"")
         self.aside: dict[bytes, object] = {}
 
-    def insert(self, text: bytes, key: tuple[int, str], doc_id: int | None, count: int) -> None:
+    def insert(self, text: bytes, numbers: list[int], doc_id: int | None, count: int) -> None:
+        """Add ``count`` copies of ``text``, known by ``numbers``, of which ``doc_id`` is the smallest id."""
         if self.aside and (file := self._file(text)) is not None:
-            _write(file, text, key, doc_id, count)
+            _write(file, text, numbers, doc_id, count)
             return
         node, rest = self.root, memoryview(text)
         while True:
             if not rest:
-                node.owner = node.owner or Owner(key)
-                node.owner.add(doc_id, count)
+                node.owner = node.owner or Owner()
+                node.owner.add(numbers, doc_id, count)
                 break
             child = node.children.get(rest[0])
             if child is None:
                 child = node.children[rest[0]] = Node(bytes(rest))
-                self.held += len(rest)
+                self.held += len(rest) + NODE_BYTES
                 node, rest = child, rest[len(rest) :]
                 continue
             same = _shared(child.edge, rest)
@@ -96,6 +104,7 @@ class RadixTrie:
                 child.edge = child.edge[same:]
                 middle.children[child.edge[0]] = child
                 node.children[rest[0]] = child = middle
+                self.held += NODE_BYTES
             node, rest = child, rest[same:]
         if self.held > self.limit:
             self._put_aside()
@@ -133,79 +142,83 @@ class RadixTrie:
             while below:
                 text, at = below.pop()
                 if at.owner:
-                    _write(file, text, at.owner.key, at.owner.smallest, at.owner.count)
-                self.held -= len(at.edge)
+                    _write(file, text, at.owner.numbers, at.owner.smallest, at.owner.count)
+                self.held -= len(at.edge) + NODE_BYTES
                 below += [(text + x.edge, x) for x in at.children.values()]
             del node.children[first]
         self.limit = max(self.limit, 2 * self.held)
 
 
-def _write(file, text: bytes, key: tuple[int, str], doc_id: int | None, count: int) -> None:
-    file.write(f"{len(text)} {key[0]} {key[1]} {'' if doc_id is None else doc_id} {count}\n".encode())
+def _write(file, text: bytes, numbers: list[int], doc_id: int | None, count: int) -> None:
+    file.write(f"{len(text)} {'' if doc_id is None else doc_id} {count} {','.join(map(str, numbers))}\n".encode())
     file.write(text)
 
 
-def _rows(file) -> Iterator[tuple[bytes, tuple[int, str], int | None, int]]:
+def _rows(file) -> Iterator[tuple[bytes, list[int], int | None, int]]:
     while line := file.readline():
-        size, length, sha, doc_id, count = line[:-1].decode().split(" ")
-        yield file.read(int(size)), (int(length), sha), int(doc_id) if doc_id else None, int(count)
-
-
-def _one_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Combine the copies that one task meets: the text goes along with the first of them only."""
-    seen: dict[str, Owner] = {}
-    for batch in batches:
-        lengths, shas, ids = (batch.column(k).to_pylist() for k in range(3))
-        fresh = []
-        for row, (length, sha, doc_id) in enumerate(zip(lengths, shas, ids, strict=True)):
-            if sha not in seen:
-                seen[sha] = Owner((length, sha))
-                fresh.append(row)
-            seen[sha].add(doc_id, 1)
-        chosen = batch.take(pa.array(fresh, pa.int64()))
-        owners = [seen[s] for s in chosen.column(1).to_pylist()]
-        yield _counted(chosen.columns[:2], owners, chosen.column(3))
-        for o in owners:
-            o.smallest, o.count = None, 0
-        if len(seen) > _SEEN:
-            yield from _rest(seen)
-            seen = {}
-    yield from _rest(seen)
-
-
-def _rest(seen: dict[str, Owner]) -> Iterator[pa.RecordBatch]:
-    """Counts of copies whose text has gone on already."""
-    owners = [o for o in seen.values() if o.count]
-    keys = [pa.array([o.key[0] for o in owners], pa.int64()), pa.array([o.key[1] for o in owners], pa.string())]
-    yield _counted(keys, owners, pa.nulls(len(owners), pa.string()))
-
-
-def _counted(keys: list[pa.Array], owners: list[Owner], texts: pa.Array) -> pa.RecordBatch:
-    ids = pa.array([o.smallest for o in owners], pa.int64())
-    counts = pa.array([o.count for o in owners], pa.int64())
-    return pa.record_batch([*keys, ids, counts, texts], ["text_length", "text_sha256", "doc_id", "copies", "text"])
+        size, doc_id, count, numbers = line[:-1].decode().split(" ")
+        yield file.read(int(size)), [int(n) for n in numbers.split(",")], int(doc_id) if doc_id else None, int(count)
+
+
+_SCANNED = pa.schema([("number", pa.int64()), ("doc_id", pa.int64()), ("text_sha256", pa.string()), ("copies", pa.int64()), ("text", pa.string())])
+
+
+def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with its text's number for each document, and one with the text itself for each number."""
+    number, seen, held = TaskContext.get().partitionId() << 33, {}, 0
+    for batch in text_slices(batches):
+        ids, shas, texts = (batch.column(k) for k in ("doc_id", "text_sha256", "text"))
+        numbers = []
+        for doc_id, sha, text in zip(ids.to_pylist(), shas.to_pylist(), texts.to_pylist(), strict=True):
+            if text not in seen:
+                seen[text] = sha, Owner()
+                seen[text][1].numbers.append(number)
+                number, held = number + 1, held + len(text)
+            owner = seen[text][1]
+            owner.add([], doc_id, 1)
+            numbers += owner.numbers
+        none = pa.nulls(len(numbers))
+        yield pa.record_batch([pa.array(numbers, pa.int64()), ids, shas, none.cast(pa.int64()), none.cast(pa.string())], schema=_SCANNED)
+        if held > _SEEN_CHARACTERS or len(seen) > _SEEN:
+            yield _texts(seen)
+            seen, held = {}, 0
+    yield _texts(seen)
+
+
+def _texts(seen: dict[str, tuple[str, Owner]]) -> pa.RecordBatch:
+    rows = [(o.numbers[0], o.smallest, sha, o.count, text) for text, (sha, o) in seen.items()]
+    return pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(_SCANNED.types)], schema=_SCANNED)
 
 
 def _own(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Insert a partition's texts into a trie and list its owners."""
+    """Insert a partition's texts into a trie and list for every number the owner of its text."""
     trie = RadixTrie()
-    for batch in batches:
-        copies = []
-        for length, sha, doc_id, count, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if text is None:
-                copies.append(((length, sha), doc_id, count))
-            else:
-                trie.insert(text.encode(), (length, sha), doc_id, count)
-        yield from _listed(copies)
-    yield from _listed((o.key, o.smallest, o.count) for o in trie.owners())
+    for batch in text_slices(batches):
+        for number, doc_id, count, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            trie.insert(text.encode(), [number], doc_id, count)
+    rows = ((n, o.smallest, o.count) for o in trie.owners() for n in o.numbers)
+    while part := list(itertools.islice(rows, 50_000)):
+        yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*part, strict=True)], ["number", "keep_id", "group_size"])
+
+
+def _row_key(doc_id: Column, sha: Column) -> Column:
+    return F.concat_ws(":", doc_id.cast("long"), sha)
+
+
+def _plain(text: str) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _listed(rows: Iterable[tuple[tuple[int, str], int | None, int]], size: int = 50_000) -> Iterator[pa.RecordBatch]:
-    rows = iter(rows)
-    while part := [(*key, doc_id, count) for (key, doc_id, count), _ in zip(rows, range(size))]:
-        kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64())
-        columns = [pa.array(c, k) for c, k in zip(zip(*part, strict=True), kinds, strict=True)]
-        yield pa.record_batch(columns, ["text_length", "text_sha256", "keep_id", "group_size"])
+def _owned(docs: DataFrame) -> DataFrame:
+    """``_row``, ``keep_id``, ``group_size`` and ``kept`` once for each different pair of id and text."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _plain("text").alias("text")).select("doc_id", text_hash(F.col("text")).alias("text_sha256"), "text")
+    folder = new_folder(docs.sparkSession, "exact-copies")
+    scanned = stored(rows.mapInArrow(_scan, "number long, doc_id long, text_sha256 string, copies long, text string"), folder, "scanned")
+    texts = scanned.where("copies is not null").repartition(F.octet_length("text"), "text_sha256").select("number", "doc_id", "copies", "text")
+    owners = stored(texts.mapInArrow(_own, "number long, keep_id long, group_size long"), folder, "owners")
+    members = scanned.where("copies is null").select("number", "doc_id", _row_key(F.col("doc_id"), F.col("text_sha256")).alias("_row"))
+    owned = members.join(owners, "number").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return owned.groupBy("_row").agg(*(F.max(c).alias(c) for c in ("keep_id", "group_size", "kept")))
 
 
 def mark_exact_copies(docs: DataFrame) -> DataFrame:
@@ -215,26 +228,21 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     one space; a null text counts as empty. Of equal texts the row with the smallest ``doc_id``
     is kept. A null id counts as larger than any other. Rows that repeat both the id and the
     text are one document and are marked alike. Other columns stay, except that columns of the
-    four new names are replaced. An empty table gives an empty table.
+    four new names are replaced. Texts may be of any length. An empty table gives an empty table.
     """
     added = ["keep_id", "group_size", "kept", "text_sha256"]
     docs = docs.drop(*added)
-    plain = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), plain.alias("text")).select(
-        F.octet_length("text").cast("long").alias("text_length"), F.sha2("text", 256).alias("text_sha256"), "doc_id", "text")
-    once = keyed.mapInArrow(_one_of_each, "text_length long, text_sha256 string, doc_id long, copies long, text string")
-    owners = once.repartition("text_length", "text_sha256").mapInArrow(_own, _OWNERS)
-    owners = owners.groupBy("text_sha256").agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-    owners = stored(owners, new_folder(docs.sparkSession, "exact-copies"), "owners")
     return (
-        docs.withColumn("text_sha256", F.sha2(plain, 256))
-        .join(owners, "text_sha256")
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+        docs.withColumn("text_sha256", text_hash(_plain("text")))
+        .withColumn("_row", _row_key(F.col("doc_id"), F.col("text_sha256")))
+        .join(_owned(docs), "_row")
         .select(*docs.columns, *added)
     )
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`mark_exact_copies` keeps, repeated rows only once."""
-    marked = mark_exact_copies(docs).where("kept")
-    return marked.dropDuplicates(["doc_id", "text_sha256"]).select(*docs.columns)
+    kept = _owned(docs).where("kept").select("_row")
+    keyed = docs.withColumn("_row", _row_key(F.col("doc_id"), text_hash(_plain("text"))))
+    # The rows that repeat lie in one partition after the join, so the texts aren't shuffled again.
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
