@@ -27,13 +27,14 @@ def latest_records(page_log: DataFrame, dataset: str) -> DataFrame:
     return P.records_of(log, P.winning_pages(pages, chosen)).withColumn("m", J.object_fields(F.col("rec"))).drop("rec")
 
 
-def _text(name: str) -> Column:
+def field_text(name: str) -> Column:
+    """A field of a record's map ``m`` if it is text."""
     return J.string_or_null(F.col("m")[name])
 
 
-def _date(name: str) -> Column:
+def field_date(name: str) -> Column:
     """A field's value if it is text that names a real day as ``yyyy-MM-dd``."""
-    text = _text(name)
+    text = field_text(name)
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
@@ -44,7 +45,7 @@ def price_history(quotes: DataFrame) -> DataFrame:
     of several for one day the last stays. ``factor`` is the product of the split factors of all later days.
     """
     bars = quotes.select(
-        _text("Code").alias("code"), _date("Date").alias("trade_date"), F.struct(*_POSITION).alias("at"),
+        field_text("Code").alias("code"), field_date("Date").alias("trade_date"), F.struct(*_POSITION).alias("at"),
         F.struct(*(J.coerce_number(F.col("m")[name]).alias(name) for name in ("C", "Vo", "AdjFactor"))).alias("bar"),
     ).filter("code != '' AND trade_date IS NOT NULL")
     days = bars.groupBy("code", "trade_date").agg(F.max_by("bar", "at").alias("bar"))
@@ -57,8 +58,8 @@ def price_history(quotes: DataFrame) -> DataFrame:
 
 def annual_statements(statements: DataFrame) -> DataFrame:
     """``code``, ``disclosed_date`` and ``eps`` of every full-year statement; of several on one day the last stays."""
-    annual = statements.filter(_text("Period") == "FY").select(
-        _text("Code").alias("code"), _date("DisclosedDate").alias("disclosed_date"), F.struct(*_POSITION).alias("at"),
+    annual = statements.filter(field_text("Period") == "FY").select(
+        field_text("Code").alias("code"), field_date("DisclosedDate").alias("disclosed_date"), F.struct(*_POSITION).alias("at"),
         J.coerce_number(F.col("m")["EarningsPerShare"]).alias("eps"),
     ).filter("code != '' AND disclosed_date IS NOT NULL")
     last = F.max_by(F.struct("eps"), "at").alias("last")  # a struct, so that a missing value can win
@@ -105,7 +106,7 @@ def security_history(snapshots: DataFrame) -> DataFrame:
         F.when(kind == "integer", J.as_long(F.col("m")["Lot"])).alias("lot"),
         F.when(J.variant_type(F.col("m")["Active"]) == "BOOLEAN", J.as_bool(F.col("m")["Active"])).alias("active"),
     )
-    seen = snapshots.select(_text("Code").alias("code"), "day", "day_no", F.struct("page_no", "pos").alias("at"), attributes.alias("state"))
+    seen = snapshots.select(field_text("Code").alias("code"), "day", "day_no", F.struct("page_no", "pos").alias("at"), attributes.alias("state"))
     daily = seen.filter("code != ''").groupBy("code", "day", "day_no").agg(F.max_by("state", "at").alias("state"))
     order = Window.partitionBy("code").orderBy("day_no")
     same = (F.lag("day_no").over(order) == F.col("day_no") - 1) & F.lag("state").over(order).eqNullSafe(F.col("state"))
@@ -125,18 +126,19 @@ mine AS (SELECT rec.* FROM rec JOIN chosen USING (run_id, dataset, slice_date)),
 {body}"""
 
 
-_DAY = r"""CASE WHEN json_type(record, '$.{0}') = 'VARCHAR' AND regexp_full_match(record->>'$.{0}', '\d{{4}}-\d\d-\d\d')
+# DuckDB expressions for a field as a real date, for the code, and for a field as a number.
+SQL_DAY = r"""CASE WHEN json_type(record, '$.{0}') = 'VARCHAR' AND regexp_full_match(record->>'$.{0}', '\d{{4}}-\d\d-\d\d')
        THEN CAST(try_strptime(record->>'$.{0}', '%Y-%m-%d') AS DATE) END"""
-_CODE = "CASE WHEN json_type(record, '$.Code') = 'VARCHAR' THEN record->>'$.Code' END"
-_NUMBER = r"""CASE WHEN json_type(record, '$.{0}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(record->'$.{0}' AS DOUBLE)
+SQL_CODE = "CASE WHEN json_type(record, '$.Code') = 'VARCHAR' THEN record->>'$.Code' END"
+SQL_NUMBER = r"""CASE WHEN json_type(record, '$.{0}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(record->'$.{0}' AS DOUBLE)
        WHEN json_type(record, '$.{0}') = 'VARCHAR' AND regexp_full_match(trim(record->>'$.{0}'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
        THEN TRY_CAST(trim(record->>'$.{0}') AS DOUBLE) END"""
 
 # Reference SQL (DuckDB) of the price history, used by the tests.
 PRICE_HISTORY_SQL = _sql("daily_quotes", "slice_date", f"""
 bars AS (
-  SELECT {_CODE} AS code, {_DAY.format("Date")} AS trade_date, slice_date, page_no, pos,
-    {_NUMBER.format("C")} AS close, {_NUMBER.format("Vo")} AS volume, {_NUMBER.format("AdjFactor")} AS split FROM mine
+  SELECT {SQL_CODE} AS code, {SQL_DAY.format("Date")} AS trade_date, slice_date, page_no, pos,
+    {SQL_NUMBER.format("C")} AS close, {SQL_NUMBER.format("Vo")} AS volume, {SQL_NUMBER.format("AdjFactor")} AS split FROM mine
 ),
 days AS (
   SELECT * FROM bars WHERE code <> '' AND trade_date IS NOT NULL
@@ -151,7 +153,7 @@ SELECT code, trade_date, close, volume, factor, close * factor AS adj_close FROM
 # Reference SQL (DuckDB) of the annual statements, used by the tests.
 ANNUAL_STATEMENTS_SQL = _sql("fins_summary", "slice_date", f"""
 annual AS (
-  SELECT {_CODE} AS code, {_DAY.format("DisclosedDate")} AS disclosed_date, slice_date, page_no, pos, {_NUMBER.format("EarningsPerShare")} AS eps
+  SELECT {SQL_CODE} AS code, {SQL_DAY.format("DisclosedDate")} AS disclosed_date, slice_date, page_no, pos, {SQL_NUMBER.format("EarningsPerShare")} AS eps
   FROM mine WHERE json_type(record, '$.Period') = 'VARCHAR' AND record->>'$.Period' = 'FY'
 )
 SELECT code, disclosed_date, eps FROM annual WHERE code <> '' AND disclosed_date IS NOT NULL

@@ -21,8 +21,10 @@ from tidelake.operators import fetch_stats as FS
 from tidelake.operators import lake_audit as A
 from tidelake.operators import pages
 from tidelake.operators import records as R
+from tidelake.operators import slice_contents as SC
 from tidelake.operators import slices as S
 from tidelake.plans import lake_tables as LT
+from tidelake.plans import market_research as MR
 from tidelake.plans import market_tables as MT
 from tidelake.plans import merges as M
 from tidelake.plans import replay as RP
@@ -325,6 +327,10 @@ def read_lake_range(spark: SparkSession, folder: str) -> DataFrame:
                          RANGE_DATASET, RANGE_START, RANGE_END, RANGE_FIELDS)
 
 
+# The broad index that securities are compared with.
+INDEX_DATASET = "indices_topix"
+
+
 def _written(df: DataFrame, name: str) -> DataFrame:
     return workspace.materialize(df, workspace.new_run_folder(df.sparkSession, name), "table")
 
@@ -346,3 +352,34 @@ def price_earnings(spark: SparkSession, folder: str) -> DataFrame:
 def lake_vs_log_rows(spark: SparkSession, folder: str) -> DataFrame:
     return A.lake_vs_log_rows(tables.read_table(spark, folder, "lake_rows"), pages.slice_status(tables.page_log(spark, folder)),
                               tables.feed_catalog(spark, folder))
+
+
+def earnings_reaction(spark: SparkSession, folder: str) -> DataFrame:
+    log = tables.page_log(spark, folder)
+    index = MR.index_closes(MT.latest_records(log, INDEX_DATASET))
+    return MR.earnings_reaction(price_history(spark, folder), MT.latest_records(log, "fins_summary"), index)
+
+
+def market_beta(spark: SparkSession, folder: str) -> DataFrame:
+    index = MR.index_closes(MT.latest_records(tables.page_log(spark, folder), INDEX_DATASET))
+    return MR.market_beta(price_history(spark, folder), index)
+
+
+def short_positions(spark: SparkSession, folder: str) -> DataFrame:
+    reports = MT.latest_records(tables.page_log(spark, folder), "short_sale_report")
+    return _written(MR.short_positions(reports), "short_positions")
+
+
+def security_panel(spark: SparkSession, folder: str) -> DataFrame:
+    log = tables.page_log(spark, folder)
+    margins, ratios, results = (MT.latest_records(log, name) for name in ("margin_interest", "short_ratio", "fins_summary"))
+    panel = MR.security_panel(price_history(spark, folder), security_history(spark, folder), margins, ratios, MT.annual_statements(results))
+    return _written(panel, "security_panel")
+
+
+def lake_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(SC.change_feed(*SC.successive_fetches(tables.page_log(spark, folder))), "lake_change_feed")
+
+
+def verify_lake(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.verify_lake(tables.read_table(spark, folder, "lake_rows"), tables.feed_catalog(spark, folder))
