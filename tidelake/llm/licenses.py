@@ -19,31 +19,79 @@ from pyspark.sql import DataFrame
 
 from tidelake.llm.arrow_text import hash_strings, mix, split_words, text_slices
 
-#: Common notices by license.
+_GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+
+#: Notices by license, as their publishers word them: full texts of short licenses, standard headers of long ones, and common one-line notices.
 TEMPLATES = {
-    "MIT": "Released under the MIT License.",
-    "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL": "This work is licensed under the GNU General Public License, version 3.",
-    "CC BY-NC": "Licensed under CC BY-NC 4.0.",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "MIT": (
+        "Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"),
+        to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute,
+        sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+        FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+        LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
+        IN THE SOFTWARE."""),
+    "ISC": (
+        "SPDX-License-Identifier: ISC", "Licensed under the ISC License.",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above
+        copyright notice and this permission notice appear in all copies."""),
+    "BSD": (
+        "SPDX-License-Identifier: BSD-3-Clause", "SPDX-License-Identifier: BSD-2-Clause", "Licensed under the BSD License.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+        Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
+        and/or other materials provided with the distribution."""),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a
+        copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
+    "MPL-2.0": (
+        "SPDX-License-Identifier: MPL-2.0", "Licensed under the Mozilla Public License",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can
+        obtain one at http://mozilla.org/MPL/2.0/."""),
+    "GPL": (
+        "This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License",
+        "SPDX-License-Identifier: GPL-3.0", "SPDX-License-Identifier: GPL-2.0", _GPL.format("", "3")),
+    "LGPL": (
+        "Licensed under the GNU Lesser General Public License", "SPDX-License-Identifier: LGPL-3.0", "SPDX-License-Identifier: LGPL-2.1", _GPL.format("Lesser ", "2.1")),
+    "AGPL": ("Licensed under the GNU Affero General Public License", "SPDX-License-Identifier: AGPL-3.0", _GPL.format("Affero ", "3")),
+    **{f"CC {kind}": (
+        f"Licensed under CC {kind} 4.0.", f"SPDX-License-Identifier: CC-{kind}-4.0", f"https://creativecommons.org/licenses/{kind}/4.0/",
+        f"This work is licensed under a Creative Commons {name} 4.0 International License")
+       for kind, name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                          "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()},
 }
 TRIPLE, WINDOW = 3, 2
-#: Words by which a text may run ahead of or behind a template.
-BAND = 4
+#: Words by which a text may run ahead of or behind a template, and one more for so many words of the template.
+BAND, LONGER = 4, 16
 #: Notices are reported from this share of matched template words.
 LEAST_COVERAGE = 0.75
+#: In templates of up to this many words, single words tell licenses apart: all names and numbers must be there.
+SHORT = 15
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_WORD = re.compile(r"[^\x20\x09-\x0D/:-]+")
+_JOINTS = "[/:-]"
 _EDGES = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words without case and the signs around them, and each text's number of words."""
-    words, counts = split_words(texts)
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words with a letter or digit, their places among all words of their text, and each text's number of them.
+
+    Case and the signs around a word don't matter. Slashes, colons and hyphens part words, so identifiers and addresses are several.
+    """
+    words, counts = split_words(pc.replace_substring_regex(pc.fill_null(texts, ""), _JOINTS, " "))
     coded = words.dictionary_encode()
-    known = hash_strings(pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), _EDGES, ""))
-    return known[coded.indices.to_numpy(zero_copy_only=False)], counts
+    bare = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), _EDGES, "")
+    codes = coded.indices.to_numpy(zero_copy_only=False)
+    full = pc.greater(pc.binary_length(bare), 0).to_numpy(zero_copy_only=False)[codes]
+    owner = np.repeat(np.arange(len(counts)), counts)
+    places = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return hash_strings(bare)[codes[full]], places[full], np.bincount(owner[full], minlength=len(counts))
 
 
 def _triples(words: np.ndarray) -> np.ndarray:
@@ -54,10 +102,11 @@ def _triples(words: np.ndarray) -> np.ndarray:
 class TemplateIndex:
     """Fingerprints of templates with the places where they stand."""
 
-    def __init__(self, templates: dict[str, str]):
-        self.names = list(templates)
-        hashes, counts = _word_hashes(pa.array(list(templates.values()), pa.string()))
+    def __init__(self, templates: dict[str, Iterable[str]]):
+        self.names, texts = zip(*((name, text) for name, found in templates.items() for text in found), strict=True)
+        hashes, _, counts = _word_hashes(pa.array(texts, pa.string()))
         self.words = np.split(hashes, np.cumsum(counts)[:-1])
+        self.needed = [self._needed(text) if n <= SHORT else hashes[:0] for text, n in zip(texts, counts, strict=True)]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for number, words in enumerate(self.words):
             triples = _triples(words)
@@ -66,29 +115,46 @@ class TemplateIndex:
                 self.places.setdefault(int(triples[k]), []).append((number, k))
         self.fingerprints = np.sort(np.array(list(self.places), np.uint64))
 
-    def find(self, words: np.ndarray, triples: np.ndarray, hits: Iterable[int]) -> list[tuple[int, int, int, float]]:
-        """``(template, first word, end word, coverage)`` of the notices around the triples in ``hits``."""
-        found: dict[tuple[int, int], tuple[int, int, float]] = {}
+    @staticmethod
+    def _needed(text: str) -> np.ndarray:
+        """Names and numbers in a template, by their capitals and digits; the first word may have its capital from the sentence."""
+        names = [word for word in _WORD.findall(text)[1:] if word != word.lower() or re.search("[0-9]", word)]
+        # The parts of an address have no capitals.
+        names = names if "://" not in text else _WORD.findall(text)[1:]
+        return _word_hashes(pa.array([" ".join(names)]))[0]
+
+    def find(self, words: np.ndarray, triples: np.ndarray, hits: Iterable[int]) -> list[tuple[str, int, int, float]]:
+        """``(license, first word, end word, coverage)`` of the notices around the triples in ``hits``.
+
+        Of notices that overlap, the one that matches most words stays, then the one with the highest coverage.
+        """
+        tried, found = set(), []
         for hit in hits:
             for number, place in self.places[int(triples[hit])]:
                 template, start = self.words[number], hit - place
-                if any(n == number and s - BAND <= start <= s + BAND for n, s in found):
+                if (number, start) in tried:
                     continue
-                first = max(start - BAND, 0)
-                span = align(template, words[first : start + len(template) + BAND], start - first)
-                if span and span[2] >= LEAST_COVERAGE:
-                    found[number, start] = first + span[0], first + span[1], span[2]
-        return sorted((number, *span) for (number, _), span in found.items())
-
-
-def align(template: np.ndarray, words: np.ndarray, diagonal: int) -> tuple[int, int, float] | None:
+                tried.add((number, start))
+                band = BAND + len(template) // LONGER
+                first = max(start - band, 0)
+                span = align(template, words[first : start + len(template) + band], start - first, band)
+                if span and span[2] >= LEAST_COVERAGE and np.isin(self.needed[number], words[first + span[0] : first + span[1]]).all():
+                    found.append((-round(span[2] * len(template)), -span[2], first + span[0], first + span[1], number))
+        kept: list[tuple[int, int, str, float]] = []
+        for _, coverage, first, end, number in sorted(found):
+            if all(end <= a or first >= b for a, b, *_ in kept):
+                kept.append((first, end, self.names[number], -coverage))
+        return [(name, first, end, coverage) for first, end, name, coverage in sorted(kept)]
+
+
+def align(template: np.ndarray, words: np.ndarray, diagonal: int, band: int = BAND) -> tuple[int, int, float] | None:
     """Match the words of ``template`` in order with ``words``, as many as a band around ``diagonal`` allows.
 
     Returns the first and the end word of the matched span, and the share of template words matched.
     """
     best: dict[int, tuple[int, int, int]] = {}  # by place in ``words``: matches, first, end
     for row, word in enumerate(template):
-        low, high = max(row + diagonal - BAND, 0), min(row + diagonal + BAND + 1, len(words))
+        low, high = max(row + diagonal - band, 0), min(row + diagonal + band + 1, len(words))
         new, carried = {}, (0, -1, -1)
         for place in range(low, high):
             before = best.get(place - 1, (0, -1, -1))
@@ -106,10 +172,10 @@ def align(template: np.ndarray, words: np.ndarray, diagonal: int) -> tuple[int,
 _NOTICES = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("coverage", pa.float64())]))
 
 
-def _scan(batches: Iterable[pa.RecordBatch], templates: dict[str, str]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterable[pa.RecordBatch], templates: dict[str, Iterable[str]]) -> Iterator[pa.RecordBatch]:
     index = TemplateIndex(templates)
     for batch in text_slices(batches):
-        words, counts = _word_hashes(batch.column("text"))
+        words, numbers, counts = _word_hashes(batch.column("text"))
         triples, ends = _triples(words), np.cumsum(counts)
         hits = np.flatnonzero(np.isin(triples, index.fingerprints))
         owner = np.searchsorted(ends, hits, side="right")
@@ -118,17 +184,18 @@ def _scan(batches: Iterable[pa.RecordBatch], templates: dict[str, str]) -> Itera
             start, end = int(ends[row] - counts[row]), int(ends[row])
             mine = hits[(owner == row) & (hits + TRIPLE <= end)] - start
             spans = index.find(words[start:end], triples[start:end], mine.tolist())
+            number = numbers[start:end]
             places = [m.span() for m in _WORD.finditer(batch.column("text")[row].as_py())] if spans else []
-            notices[row] = [{"license": index.names[n], "start": places[a][0], "end": places[b - 1][1], "coverage": c} for n, a, b, c in spans]
+            notices[row] = [{"license": name, "start": places[number[a]][0], "end": places[number[b - 1]][1], "coverage": c} for name, a, b, c in spans]
         yield pa.record_batch([*batch.columns, pa.array(notices, _NOTICES)], [*batch.schema.names, "licenses"])
 
 
-def with_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def with_licenses(docs: DataFrame, templates: dict[str, Iterable[str]] = TEMPLATES) -> DataFrame:
     """``docs`` with the column ``licenses``: the notices in ``text``.
 
-    Each has the name of its template, its span in code points with the end exclusive, and the share
+    Each has the name of its license, its span in code points with the end exclusive, and the share
     of the template's words that it matches. A null or empty text has none. A column named
-    ``licenses`` is replaced; every other column stays.
+    ``licenses`` is replaced; every other column stays. Repeated rows have the same notices, and an empty table gives an empty one.
     """
     docs = docs.drop("licenses")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
