@@ -104,9 +104,10 @@ class TemplateIndex:
 
     def __init__(self, templates: dict[str, Iterable[str]]):
         self.names, texts = zip(*((name, text) for name, found in templates.items() for text in found), strict=True)
-        hashes, _, counts = _word_hashes(pa.array(texts, pa.string()))
-        self.words = np.split(hashes, np.cumsum(counts)[:-1])
-        self.needed = [self._needed(text) if n <= SHORT else hashes[:0] for text, n in zip(texts, counts, strict=True)]
+        short = [self._names(text) if len(_WORD.findall(text)) <= SHORT else "" for text in texts]
+        hashes, _, counts = _word_hashes(pa.array([*texts, *short], pa.string()))
+        parts = np.split(hashes, np.cumsum(counts)[:-1])
+        self.words, self.needed = parts[: len(texts)], parts[len(texts) :]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for number, words in enumerate(self.words):
             triples = _triples(words)
@@ -116,12 +117,11 @@ class TemplateIndex:
         self.fingerprints = np.sort(np.array(list(self.places), np.uint64))
 
     @staticmethod
-    def _needed(text: str) -> np.ndarray:
+    def _names(text: str) -> str:
         """Names and numbers in a template, by their capitals and digits; the first word may have its capital from the sentence."""
-        names = [word for word in _WORD.findall(text)[1:] if word != word.lower() or re.search("[0-9]", word)]
+        words = _WORD.findall(text)[1:]
         # The parts of an address have no capitals.
-        names = names if "://" not in text else _WORD.findall(text)[1:]
-        return _word_hashes(pa.array([" ".join(names)]))[0]
+        return " ".join(w for w in words if "://" in text or w != w.lower() or re.search("[0-9]", w))
 
     def find(self, words: np.ndarray, triples: np.ndarray, hits: Iterable[int]) -> list[tuple[str, int, int, float]]:
         """``(license, first word, end word, coverage)`` of the notices around the triples in ``hits``.
