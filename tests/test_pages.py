@@ -164,3 +164,12 @@ def test_text_after_the_json_makes_a_page_malformed(spark):
     log = log_df(spark, [attempt(k, 0, 200, b, run_id=k) for k, b in enumerate(bodies)])
     states = {r.run_id: r.state for r in pages.slice_status(log).collect()}
     assert [states[k] in ("complete", "empty") for k in range(8)] == [True, True, False, False, False, False, False, True]
+
+
+def test_bodies_are_not_broadcast(spark, scratch, capsys):
+    log_df(spark, [attempt(1, 0, 200, '{"data": [{"a": 1}]}')]).write.parquet(f"{scratch}/log")
+    records = pages.complete_records(spark.read.parquet(f"{scratch}/log"))
+    records.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [attempt_id" in plan and "BroadcastHashJoin [attempt_id" not in plan
+    assert [(r.page_no, r.pos) for r in records.collect()] == [(0, 0)]
