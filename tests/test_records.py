@@ -160,3 +160,20 @@ def test_schema_drift_by_day_matches_brute_force(spark):
     assert ("Lot", d[1], "bigint", "double", 2) in got
     assert ("Flag", d[1], "string", "boolean", 2) in got
     assert ("Lot", d[3], "double", "string", 2) in got
+
+
+def _stored_records(spark, folder):
+    log = log_df(spark, [attempt(1, 0, 200, '{"data": [{"a": "x"}, {"b": true}]}')])
+    pages.complete_records(log).write.parquet(f"{folder}/records")
+    return spark.read.parquet(f"{folder}/records")
+
+
+def test_records_are_not_broadcast_to_their_schema(spark, scratch, capsys):
+    schema = spark.createDataFrame([("daily_quotes", "a", "string"), ("daily_quotes", "b", "boolean")],
+                                   "dataset string, column_name string, spark_type string")
+    typed = R.normalize_records(_stored_records(spark, scratch), schema)
+    typed.explain()
+    plan = capsys.readouterr().out
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+    assert sorted((r.pos, r.field, r.value_text, r.value_bool) for r in typed.collect()) == [
+        (0, "a", "x", None), (0, "b", None, None), (1, "a", "", None), (1, "b", None, True)]
