@@ -177,3 +177,16 @@ def test_records_are_not_broadcast_to_their_schema(spark, scratch, capsys):
     assert "BuildRight" in plan and "BuildLeft" not in plan
     assert sorted((r.pos, r.field, r.value_text, r.value_bool) for r in typed.collect()) == [
         (0, "a", "x", None), (0, "b", None, None), (1, "a", "", None), (1, "b", None, True)]
+
+
+def test_records_are_not_dealt_out_by_dataset(spark, scratch, capsys):
+    records = _stored_records(spark, scratch)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        texts = R.normalize_strings(records, R.infer_record_schema(records))
+        texts.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted((r.pos, r.field, r.value) for r in texts.collect()) == [(0, "a", "x"), (1, "a", "")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
