@@ -1,10 +1,13 @@
 """What the load jobs write into the lake, checked against their own reports."""
 
+import os
+
 import pytest
+from helpers import attempt, log_df
 from pyspark.sql import functions as F
 
 from tidelake.operators import pages
-from tidelake.plans import merges, replay
+from tidelake.plans import lake_tables, merges, replay
 from tidelake.sources import tables
 
 
@@ -49,3 +52,15 @@ def test_insert_missing_is_idempotent_and_skips_present(spark, folder):
     assert {(r.dataset, r.slice_date) for r in rows} == set(held)
     good = pages.drop_empty_slices(tables.page_log(spark, folder))
     assert report.join(good, ["run_id", "dataset", "slice_date", "n_rows"], "left_anti").count() == 0
+
+
+def test_each_table_is_written_from_its_own_records(spark, scratch):
+    log = log_df(spark, [
+        attempt(1, 0, 200, '{"data": [{"Code": "1"}, {"Code": "2"}]}'),
+        attempt(2, 0, 200, '{"data": [{"Code": "3", "Name": "x"}]}', dataset="equities_master"),
+    ])
+    report = lake_tables.normalize_all_datasets(spark, log, scratch)
+    assert sorted((r.dataset, r.n_fetches, r.n_rows, r.n_columns) for r in report.collect()) == [
+        ("daily_quotes", 1, 2, 1), ("equities_master", 1, 1, 2)]
+    stored = {name for name in os.listdir(f"{scratch}/_work/records") if name.startswith("dataset=")}
+    assert stored == {"dataset=daily_quotes", "dataset=equities_master"}

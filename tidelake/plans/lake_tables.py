@@ -26,15 +26,19 @@ KEEP = ("run_id", "page_no", "pos")
 
 
 def normalize_all_datasets(spark: SparkSession, page_log: DataFrame, root: str) -> DataFrame:
-    """Write each dataset's complete fetches as its own typed table; return per-slice counts read back."""
-    records = workspace.materialize(P.complete_records(page_log), f"{root}/_work", "records")
+    """Write each dataset's complete fetches as its own typed table; return per-slice counts read back.
+
+    Records are stored by dataset, so that each table's write reads only its own.
+    """
+    records = workspace.materialize(P.complete_records(page_log), f"{root}/_work", "records", by=["dataset"])
     rows = R.schema_rows(R.infer_record_schema(records))
-    written = []
-    for dataset in sorted({r[0] for r in rows}):
-        fields = [(f, t) for d, f, t in rows if d == dataset]
+    tables = {d: [(f, t) for of, f, t in rows if of == d] for d in sorted({r[0] for r in rows})}
+    for dataset, fields in tables.items():
         W.check_columns(dataset, [f for f, _ in fields] + list(KEEP))
-        table = W.typed_table(records.filter(F.col("dataset") == dataset), fields, keep=KEEP)
-        W.write_slices(table, root, dataset)
+    W.write_concurrently(
+        [(W.typed_table(records.filter(F.col("dataset") == d), fields, keep=KEEP), d) for d, fields in tables.items()], root)
+    written = []
+    for dataset, fields in tables.items():
         back = W.read_slices(spark, root, dataset)
         written.append(
             back.groupBy("slice_date").agg(
