@@ -11,8 +11,9 @@ number of segments, and a set near the edge of a band takes part in the one belo
 * For the smallest sets single segments would say little. They are one segment,
   indexed together with every set that lacks one of its n-grams.
 
-Sets that share a segment are candidates. They are brought together in blocks of a bounded size,
-where an inverted index finds all overlaps and verifies every pair exactly. Copies count as one set,
+Sets that share a segment are candidates. Their texts, which take less room than their n-grams, are
+brought together in blocks of a bounded size. There an index of each set's rarest n-grams finds the
+pairs that can be similar, and these are verified exactly. Copies count as one set,
 and a large group of near copies is first compared with a part of itself. Only what that
 leaves unconnected is compared further, so no group is expanded into all its pairs.
 """
@@ -25,7 +26,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.llm.arrow_text import hash_strings, mix, split_words, text_slices
@@ -46,6 +47,8 @@ _LOCAL = 3
 MANY, LEAST_SHARED = 64, 16
 #: N-grams in a block that is compared as a whole.
 BLOCK = 1 << 20
+#: After so many sets of a block its largest group is known well enough.
+_FIRST = 16
 #: Bits of the filters that tasks get: 4 MB, whatever the input. A full filter lets everything pass.
 _FILTER_BITS = 25
 
@@ -122,21 +125,29 @@ def _marked(sets: list[np.ndarray], frequent: np.ndarray) -> list[np.ndarray]:
     return np.split(marks, np.cumsum([len(s) for s in sets])[:-1])
 
 
+def _sized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        sets = shingle_sets(batch.column("text"))
+        columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) for s in sets], pa.int64())]
+        yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_key"])
+
+
 def _index(batches: Iterable[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in text_slices(batches):
         sets = shingle_sets(batch.column("text"))
-        keys, found = [], []
+        keys, found = [], [np.zeros(0, np.uint64)]
         for shingles, often in zip(sets, _marked(sets, frequent), strict=True):
             key = set_key(shingles)
             # The copies that one task meets are indexed once.
-            found.append(None if key in seen else signatures(shingles, often).view(np.int64))
-            seen.add(key)
-            keys.append(key)
+            if key not in seen:
+                seen.add(key)
+                keys.append(key)
+                found.append(signatures(shingles, often))
         if len(seen) > 1_000_000:
             seen.clear()
-        columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))]
-        yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_key", "signatures"])
+        repeated = np.repeat(np.array(keys, np.int64), [len(f) for f in found[1:]])
+        yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), pa.array(repeated)], ["signature", "set_key"])
 
 
 def _bit_filter(values: DataFrame, column: str) -> np.ndarray:
@@ -144,9 +155,9 @@ def _bit_filter(values: DataFrame, column: str) -> np.ndarray:
     word = F.shiftrightunsigned(F.col(column), 64 - _FILTER_BITS + 6).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(column).bitwiseAND(63).cast("int"))
     filled = np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
-    # At most one row for each word of the filter.
-    for row in values.groupBy(word).agg(F.bit_or(bit)).toLocalIterator():
-        filled[row[0]] = np.uint64(row[1] & 0xFFFFFFFFFFFFFFFF)
+    # At most one row for each word of the filter, fetched by a single job.
+    rows = values.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
+    filled[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return filled
 
 
@@ -155,49 +166,54 @@ def _passes(values: np.ndarray, filled: np.ndarray) -> np.ndarray:
     return (filled[values >> np.uint64(64 - _FILTER_BITS + 6)] >> (values & np.uint64(63))) & np.uint64(1) > 0
 
 
-def _entries(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lists = batch.column("signatures")
-        flat = pc.list_flatten(lists)
-        passing = _passes(flat.to_numpy(zero_copy_only=False), shared)
-        rows = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False)
-        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-        hits = np.bincount(rows[passing], minlength=len(sizes))
-        passing &= ((sizes < MANY) | (hits * LEAST_SHARED >= sizes))[rows]
-        rows, passing = pa.array(rows[passing]), pa.array(passing)
-        yield pa.record_batch([flat.filter(passing), batch.column("set_key").take(rows)], ["signature", "set_key"])
-
-
 def _chosen(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        passing = _passes(batch.column("place").to_numpy(zero_copy_only=False), wanted)
-        for part in text_slices([batch.filter(pa.array(passing))]):
-            sets = shingle_sets(part.column("text"))
-            columns = [part.column("doc_id"), pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-            yield pa.record_batch(columns, ["doc_id", "set_key", "shingles"])
+    for batch in _passing(batches, wanted):
+        for part in text_slices([batch]):
+            keys = pa.array([set_key(s) for s in shingle_sets(part.column("text"))], pa.int64())
+            yield pa.record_batch([part.column("doc_id"), keys, part.column("text")], ["doc_id", "set_key", "text"])
 
 
-def linked_groups(members: list[np.ndarray], probes: list[np.ndarray]) -> np.ndarray:
-    """For all ``members`` and then all ``probes`` the number of their group.
+def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
+    """For each of ``sets``, none of them empty, the number of its group.
 
-    Every set is compared with every member. Linked sets are in one group, and groups that
-    share a set are one. Comparing ends early when everything is connected.
+    Linked sets are in one group, and groups that share a set are one. Similar sets share one of
+    their rarest n-grams: so many that the others are too few for a link. Only sets that do are compared.
     """
-    sizes = np.array([len(m) for m in members])
-    flat = np.concatenate(members)
-    order = np.argsort(flat, kind="stable")
-    flat, owner = flat[order], np.repeat(np.arange(len(members)), sizes)[order]
-    group = np.arange(len(members) + len(probes))
-    parts = len(group)
-    for x, shingles in enumerate([*members, *probes]):
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    codes = rank[codes]
+    codes = codes[np.lexsort((codes, owner))]
+    rarest = sizes - (PERCENT * sizes + 99) // 100 + 1
+    leading = np.arange(len(codes)) - starts[owner] < rarest[owner]
+    order = np.argsort(codes[leading], kind="stable")
+    holders = owner[leading][order]
+    begins = np.searchsorted(codes[leading][order], np.arange(len(counts) + 1))
+
+    group, parts, largest = np.arange(len(sets)), len(sets), None
+    inside = np.zeros(len(counts), bool)
+    for x in range(len(sets)):
         if parts == 1:
             break
-        first, last = np.searchsorted(flat, shingles, "left"), np.searchsorted(flat, shingles, "right")
-        counts = last - first
-        ends = np.cumsum(counts)
-        found = owner[np.arange(ends[-1]) + np.repeat(first - (ends - counts), counts)]
-        others, both = np.unique(found, return_counts=True)
-        linked = others[100 * both >= PERCENT * (len(shingles) + sizes[others] - both)]
+        if x == _FIRST:
+            largest = np.bincount(group).argmax()
+        # One group needn't look for links: every set outside it does.
+        if largest is not None and group[x] == group[largest]:
+            continue
+        own = codes[starts[x] : ends[x]]
+        others = np.unique(holders[_ranges(begins[own[: rarest[x]]], begins[own[: rarest[x]] + 1])])
+        others = others[(group[others] != group[x]) & (100 * np.minimum(sizes[others], sizes[x]) >= PERCENT * np.maximum(sizes[others], sizes[x]))]
+        if not len(others):
+            continue
+        inside[own] = True
+        found = inside[codes[_ranges(starts[others], ends[others])]]
+        both = np.add.reduceat(found, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        inside[own] = False
+        linked = others[100 * both >= PERCENT * (sizes[x] + sizes[others] - both)]
         joined = np.unique(np.append(group[linked], group[x]))
         if len(joined) > 1:
             group[np.isin(group, joined)] = joined[0]
@@ -205,23 +221,24 @@ def linked_groups(members: list[np.ndarray], probes: list[np.ndarray]) -> np.nda
     return group
 
 
+def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` up to its ``last``, one range after the other."""
+    counts = last - first
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1]) + np.repeat(first - (ends - counts), counts)
+
+
 def _compare(table: pa.Table) -> pa.Table:
-    table = table.combine_chunks()
-    sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-    keys, probing = table.column("set_key").to_numpy(), table.column("probing").to_numpy()
-    order = np.argsort(probing, kind="stable")
-    n = int((~probing).sum())
-    group = linked_groups([sets[k] for k in order[:n]], [sets[k] for k in order[n:]]) if n else np.arange(len(order))
-    keys = keys[order]
-    _, first, inverse = np.unique(group, return_index=True, return_inverse=True)
+    sets = [s for part in text_slices(table.select(["text"]).to_batches()) for s in shingle_sets(part.column("text"))]
+    keys = table.column("set_key").to_numpy()
+    _, first, inverse = np.unique(linked_groups(sets), return_index=True, return_inverse=True)
     roots = keys[first[inverse]]
     return pa.table({"a": keys[keys != roots], "b": roots[keys != roots]})
 
 
 def _links(members: DataFrame, asking: DataFrame) -> DataFrame:
-    """Compare all sets of each block and chunk with the block's members."""
-    rows = members.withColumn("probing", F.lit(False)).unionByName(asking.withColumn("probing", F.lit(True)))
-    return rows.groupBy("block", "chunk").applyInArrow(_compare, "a long, b long")
+    """Compare all sets of each block and chunk."""
+    return members.unionByName(asking).groupBy("block", "chunk").applyInArrow(_compare, "a long, b long")
 
 
 def _passing(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -229,10 +246,10 @@ def _passing(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[
         yield batch.filter(pa.array(_passes(batch.column("place").to_numpy(zero_copy_only=False), wanted)))
 
 
-def _only(shingles: DataFrame, chosen: DataFrame, column: str) -> DataFrame:
-    """The rows of ``shingles`` whose ``column`` is in ``chosen``, and a few others, without a shuffle."""
-    place = F.xxhash64(column).alias("place")
-    rows = shingles.select("set_key", "block", "shingles", place)
+def _only(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``set_key`` is in ``chosen``, and a few others, without a shuffle."""
+    place = F.xxhash64("set_key").alias("place")
+    rows = texts.select("set_key", "block", "text", place)
     return rows.mapInArrow(functools.partial(_passing, wanted=_bit_filter(chosen.select(place), "place")), rows.schema)
 
 
@@ -259,21 +276,20 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     least = max(2.0 * _LOCAL, FREQUENT_SHARE * docs.count())
     frequent = counted.where(F.col("n") >= least).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
     frequent = np.sort(frequent.view(np.uint64))
-    columns = "doc_id long, n_shingles long, set_key long, signatures array<bigint>"
-    sets = stored(docs.mapInArrow(functools.partial(_index, frequent=frequent), columns), folder, "sets")
+    sets = stored(docs.mapInArrow(_sized, "doc_id long, n_shingles long, set_key long"), folder, "sets")
 
-    # Signatures of more than one set.
-    entries = sets.select("set_key", F.explode("signatures").alias("signature"))
-    ranges = entries.groupBy("signature").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
-    shared = stored(ranges.where("first <> last").select("signature", "first"), folder, "shared")
-    some = functools.partial(_entries, shared=_bit_filter(shared, "signature"))
-    entries = sets.select("set_key", "signatures").where("signatures is not null").mapInArrow(some, "signature long, set_key long")
-    entries = stored(entries.join(shared, "signature").distinct(), folder, "entries")
+    # Signatures of more than one set. They are shuffled once and only the shared ones are written.
+    entries = docs.select("text").mapInArrow(functools.partial(_index, frequent=frequent), "signature long, set_key long")
+    same = Window.partitionBy("signature")
+    entries = entries.select("*", F.min("set_key").over(same).alias("first"), F.max("set_key").over(same).alias("last"))
+    entries = stored(entries.where("first <> last").select("signature", "set_key", "first").distinct(), folder, "entries")
 
     # Sets that share signatures mostly get the same label, and so the same block.
-    labels = entries.groupBy("set_key").agg(F.min("first").alias("label"))
+    labels = entries.groupBy("set_key").agg(F.min("first").alias("label"), F.count("*").alias("hits"))
     owners = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    labels = stored(labels.join(owners, "set_key"), folder, "labels")
+    # A set has a signature for every four n-grams, or more.
+    enough = (F.col("n") < 4 * MANY) | (F.col("hits") * 4 * LEAST_SHARED >= F.col("n"))
+    labels = stored(labels.join(owners, "set_key").where(enough).drop("hits"), folder, "labels")
     loads = labels.groupBy("label").agg(F.ceil(F.sum("n") / BLOCK).cast("long").alias("parts"), F.sum("n").alias("load"))
     bins = int((loads.agg(F.sum("load")).first()[0] or 0) // BLOCK * 2 + 12)
     part = F.when(F.col("set_key") == F.col("label"), 0).otherwise(F.pmod(F.xxhash64("set_key"), F.col("parts")))
@@ -283,39 +299,47 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     placed = stored(placed.select("set_key", "doc_id", "n", "block", "hub", "parts"), folder, "blocks")
 
     wanted = _bit_filter(placed.select(F.xxhash64("doc_id").alias("place")), "place")
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("place"))
-    found = texts.mapInArrow(functools.partial(_chosen, wanted=wanted), "doc_id long, set_key long, shingles binary")
-    shingles = found.withColumnRenamed("doc_id", "id").join(placed, "set_key").where(F.col("id").eqNullSafe(F.col("doc_id")))
-    shingles = stored(shingles.select("set_key", "block", "hub", "parts", "shingles"), folder, "shingles")
+    found = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("place"))
+    found = found.mapInArrow(functools.partial(_chosen, wanted=wanted), "doc_id long, set_key long, text string")
+    texts = found.withColumnRenamed("doc_id", "id").join(placed, "set_key").where(F.col("id").eqNullSafe(F.col("doc_id")))
+    texts = stored(texts.select("set_key", "block", "hub", "parts", "text"), folder, "texts")
 
     # A label of several blocks: the others are compared with its hub, in chunks that each get a copy of it.
     chunks = F.when((F.col("block") == F.col("hub")) & (F.col("parts") > 1), F.col("parts") - 1).otherwise(1)
-    members = shingles.select("block", F.explode(F.sequence(F.lit(1).cast("long"), chunks)).alias("chunk"), "set_key", "shingles")
-    asking = shingles.where("block <> hub").select(
-        F.col("hub").alias("block"), (F.pmod(F.xxhash64("set_key"), F.col("parts") - 1) + 1).alias("chunk"), "set_key", "shingles")
+    members = texts.select("block", F.explode(F.sequence(F.lit(1).cast("long"), chunks)).alias("chunk"), "set_key", "text")
+    asking = texts.where("block <> hub").select(
+        F.col("hub").alias("block"), (F.pmod(F.xxhash64("set_key"), F.col("parts") - 1) + 1).alias("chunk"), "set_key", "text")
     links = stored(_links(members, asking), folder, "first-links")
     groups = stored(connected_components(links), folder, "first-groups")
 
-    # What shares a signature with sets of another block and another group is compared with that block too.
+    # Signatures that sets of several blocks and several groups share.
     root = F.coalesce("root", "set_key").alias("root")
     grouped = placed.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("set_key", "n", "block", "hub", root)
-    rows = entries.select("signature", "set_key").join(grouped, "set_key")
-    met = rows.groupBy("signature", "block").agg(F.min("root").alias("low"), F.max("root").alias("high")).withColumnRenamed("block", "other")
+    rows = entries.select("signature", "set_key").join(grouped, "set_key").repartition("signature")
+    ends = rows.groupBy("signature").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("block", "root")))
+    mixed = ends.where("min_block <> max_block and min_root <> max_root").select("signature")
+    mixed = stored(rows.join(mixed, "signature"), folder, "mixed")
+
+    # What shares a signature with sets of another block and another group is compared with those.
+    met = mixed.groupBy("signature", "block").agg(F.min("root").alias("low"), F.max("root").alias("high")).withColumnRenamed("block", "other")
     elsewhere = (F.col("other") != F.col("block")) & (F.col("other") != F.col("hub"))
     apart = (F.col("low") != F.col("root")) | (F.col("high") != F.col("root"))
-    mixed = met.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").select("signature")
     # Sets that are similar share far more than a sixteenth of the signatures that one of them has.
     enough = F.count("*") * 4 * LEAST_SHARED >= F.first("n")
-    probes = rows.join(mixed, "signature").join(met, "signature").where(elsewhere & apart)
-    probes = probes.groupBy("set_key", F.col("other").alias("block")).agg(enough.alias("enough")).where("enough").drop("enough")
-    probes = stored(probes, folder, "probes")
+    probes = mixed.join(met, "signature").where(elsewhere & apart).groupBy("set_key", "other")
+    probes = stored(probes.agg(F.first("block").alias("own"), enough.alias("enough")).where("enough").select("set_key", "own", F.col("other").alias("block")), folder, "probes")
     if not probes.isEmpty():
-        asked = probes.groupBy("block").agg(F.ceil(F.count("*") / 2000).alias("chunks"))
+        # If a set asks for a similar one, that one asks for it too. So one direction is enough, and the members
+        # that matter are among the sets that ask.
+        some = stored(_only(texts, probes).select("set_key", "block", "text"), folder, "asking")
+        probes = probes.where("own < block").drop("own")
+        # One row for each block.
+        asked = F.broadcast(probes.groupBy("block").agg(F.ceil(F.count("*") / 2000).alias("chunks")))
         chunk = F.explode(F.sequence(F.lit(1).cast("long"), F.col("chunks"))).alias("chunk")
-        members = _only(shingles, asked, "block").join(asked, "block").select("block", chunk, "set_key", "shingles")
+        members = some.join(asked, "block").select("block", chunk, "set_key", "text")
         chunk = (F.pmod(F.xxhash64("set_key"), F.col("chunks")) + 1).alias("chunk")
-        asking = _only(shingles, probes, "set_key").select("set_key", "shingles").join(probes.join(asked, "block"), "set_key")
-        more = stored(_links(members, asking.select("block", chunk, "set_key", "shingles")), folder, "more-links")
+        asking = some.drop("block").join(probes.join(asked, "block"), "set_key").select("block", chunk, "set_key", "text")
+        more = stored(_links(members, asking), folder, "more-links")
         groups = stored(connected_components(links.unionAll(more)), folder, "groups")
 
     keyed = sets.select("doc_id", "n_shingles", "set_key")
