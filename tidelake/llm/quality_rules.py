@@ -21,8 +21,11 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 #: Character classes by pattern; what no pattern matches is a class of its own, mostly small letters.
 CLASSES = {"capital": r"\p{Lu}", "digit": r"\p{N}", "sentence": r"[.,;:!?'\"()\-]", "symbol": r"[^\p{L}\p{M}\p{N}\s.,;:!?'\"()\-]"}
+#: What no pattern of a class matches and no symbol is: most of a text in Latin letters.
+PLAIN = r"[a-z\s]+"
 
 #: Texts with fewer words fail, as do those with more than this percentage of words in repeated windows.
+#: The number of words in a window is a power of two.
 LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW = 20, 30, 8
 #: A word is common from this share of its language's words, so a language has at most 200 of them.
 LEAST_WORD_SHARE = 0.005
@@ -38,9 +41,13 @@ def _words(text: Column) -> Column:
 
 
 def _class_counts(text: Column, n_chars: Column) -> Column:
-    """The number of characters of each class in ``text``, the last for all that no pattern matches."""
-    counts = [F.regexp_count(text, F.lit(p)).cast("double") for p in CLASSES.values()]
-    return F.array(*counts, n_chars - sum(counts[1:], counts[0]))
+    """The number of characters of each class in ``text``, the last for all that no pattern matches.
+
+    ``text`` may lack what :data:`PLAIN` matches; ``n_chars`` is the number of all its characters but spaces.
+    """
+    counts = F.array(*(F.regexp_count(text, F.lit(p)).cast("double") for p in CLASSES.values()))
+    # The counts are a lambda's variable so that they are taken once.
+    return F.transform(F.array(counts), lambda c: F.concat(c, F.array(n_chars - _sum(c))))[0]
 
 
 def language_references(docs: DataFrame) -> DataFrame:
@@ -51,19 +58,20 @@ def language_references(docs: DataFrame) -> DataFrame:
     size and sends it to all tasks only if it is small.
     """
     folder = new_folder(docs.sparkSession, "language-references")
-    text = F.coalesce("text", F.lit(""))
-    language = F.coalesce("lang", F.lit("")).alias("lang")
-    plain = docs.select(language, text.alias("text"))
-    counted = plain.select("lang", F.size(_words(F.col("text"))).alias("words"), _class_counts(F.col("text"), F.length(F.regexp_replace("text", SPACE, ""))).alias("n"))
+    # Every text gives a word, if only an empty one, so every language is counted.
+    words = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(F.split(F.coalesce("text", F.lit("")), SPACE)).alias("word"))
+    counts = stored(words.groupBy("lang", "word").count(), folder, "words")
+
+    # Characters are counted once for each different word, not for each of its uses.
+    counted = counts.withColumn("n", _class_counts(F.col("word"), F.length("word")))
     size = len(CLASSES) + 1
-    sums = counted.groupBy("lang").agg(F.sum("words").alias("total"), *(F.sum(F.col("n")[k]).alias(f"n{k}") for k in range(size)))
+    uses = F.when(F.col("word") != "", F.col("count")).otherwise(0)
+    sums = counted.groupBy("lang").agg(F.sum(uses).alias("total"), *(F.sum(F.col("count") * F.col("n")[k]).alias(f"n{k}") for k in range(size)))
     total = sum((F.col(f"n{k}") for k in range(1, size)), F.col("n0"))
     shares = F.array(*(F.col(f"n{k}") / F.greatest(total, F.lit(1.0)) for k in range(size)))
     classes = stored(sums.select("lang", "total", shares.alias("class_shares")), folder, "classes")
 
-    words = plain.select("lang", F.explode(F.split("text", SPACE)).alias("word")).where("word <> ''")
-    counts = words.groupBy("lang", "word").count().where(F.col("word").rlike(r"\p{L}"))
-    common = counts.join(classes.select("lang", "total"), "lang").where(F.col("count") >= LEAST_WORD_SHARE * F.col("total"))
+    common = counts.where(F.col("word").rlike(r"\p{L}")).join(classes.select("lang", "total"), "lang").where(F.col("count") >= LEAST_WORD_SHARE * F.col("total"))
     common = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", (F.col("count") / F.col("total")).alias("share")))).alias("common"))
     return stored(classes.join(common, "lang", "left").select(
         "lang", "class_shares", F.coalesce(F.col("common.word"), F.array().cast("array<string>")).alias("common_words"),
@@ -108,9 +116,10 @@ def _most_word_distance(expected: Column, n_common: Column) -> Column:
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``, the words in windows of :data:`WINDOW` words that the text holds twice or more."""
-    hashes = docs.withColumn("_h", F.transform("_words", lambda w: F.xxhash64(w)))
-    window = F.transform(F.sequence(F.lit(0), F.size("_h") - WINDOW), lambda i: F.xxhash64(*(F.get("_h", i + k) for k in range(WINDOW))))
-    windows = hashes.withColumn("_w", F.when(F.size("_h") > WINDOW, window))
+    hashes, span = docs.withColumn("_h", F.when(F.size("_words") > WINDOW, F.col("_words"))), 1
+    while span < WINDOW:  # from one word to two, four and eight
+        hashes, span = hashes.withColumn("_h", F.transform("_h", lambda h, i: F.xxhash64(h, F.get("_h", i + span)))), 2 * span
+    windows = hashes.withColumn("_w", F.slice("_h", 1, F.size("_words") - WINDOW + 1))
     placed = F.sort_array(F.transform("_w", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     # Most texts repeat no window; only the others are sorted.
     ordered = windows.withColumn("_s", F.when(F.size(F.array_distinct("_w")) < F.size("_w"), placed))
@@ -134,14 +143,14 @@ def with_quality(docs: DataFrame, references: DataFrame) -> DataFrame:
     docs = docs.drop(*added)
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = docs.select("*", text.alias("_text"), F.coalesce("lang", F.lit("")).alias("_lang"), lines.alias("_lines")).withColumn("_words", _words(F.col("_text")))
-    counted = _repeated_words(split).withColumns({
+    split = docs.select("*", text.alias("_text"), F.coalesce("lang", F.lit("")).alias("_lang"), lines.alias("_lines"), F.regexp_replace(text, PLAIN, "").alias("_signs")).withColumn("_words", _words(F.col("_text")))
+    # Every word between two spaces of its own.
+    spaced = _repeated_words(split).withColumn("_spaced", F.concat(F.lit(" "), F.array_join("_words", "  "), F.lit(" ")))
+    counted = spaced.withColumns({
         "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_symbols": F.regexp_count("_text", F.lit(SYMBOLS)).cast("long"),
+        "word_chars": (F.length("_spaced") - 2 * F.greatest(F.size("_words"), F.lit(1))).cast("long"),
+        "n_symbols": F.regexp_count("_signs", F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        # Every word between two spaces of its own.
-        "_spaced": F.concat(F.lit(" "), F.array_join("_words", "  "), F.lit(" ")),
     })
     few = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     compared = counted.withColumn("base_failed", few).join(references.withColumnRenamed("lang", "_lang"), "_lang", "left")
@@ -151,7 +160,7 @@ def with_quality(docs: DataFrame, references: DataFrame) -> DataFrame:
         found = F.octet_length("_spaced") - F.octet_length(F.replace("_spaced", F.concat(F.lit(" "), word, F.lit(" ")), F.lit("")))
         return found / (F.octet_length(word) + 2) / F.col("n_words")
 
-    own_classes = F.transform(_class_counts(F.col("_text"), F.col("word_chars")), lambda n: n / F.col("word_chars"))
+    own_classes = F.transform(_class_counts(F.col("_signs"), F.col("word_chars")), lambda n: n / F.col("word_chars"))
     shares = compared.withColumns({
         "_classes": F.when((F.col("word_chars") >= LEAST_COMPARED_CHARACTERS) & F.col("class_shares").isNotNull(), own_classes),
         "_common": F.when((F.col("n_words") >= LEAST_COMPARED_WORDS) & (F.col("_expected") >= LEAST_EXPECTED), F.transform("common_words", share)),
